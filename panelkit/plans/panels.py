@@ -51,10 +51,12 @@ def distinct_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for written results under the session's shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir or pass an output path")
+    """A fresh folder for written results.
+
+    It lies under the session's shared checkpoint folder, or under its table warehouse when no
+    checkpoint folder is set; both are locations every executor can write to.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
@@ -69,7 +71,7 @@ def consolidated_export(
 ) -> DataFrame:
     """Write the consolidated export of the long panel and return the written rows.
 
-    Without ``output_path`` the folder is a new one under the shared checkpoint folder.
+    Without ``output_path`` the folder is a new one from :func:`export_folder`.
     """
     path = output_path or export_folder(spark, "consolidated_export")
     return write_consolidated_export(long_panel(spark, data_dir), path)
