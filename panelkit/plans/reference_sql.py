@@ -3,7 +3,7 @@
 Each constant is a complete query over the tables ``monthly_panel``, ``monthly_panel_num`` and
 ``area_codes``, written independently of the Spark jobs from the definitions of the results, so
 that tests can compare the two. Queries whose result is approximate by design have none.
-p-values and t quantiles use Simpson's rule on the t density (2,000 intervals; the upper tail
+p-values and t quantiles use Simpson's rule on the t density (20,000 intervals; the upper tail
 by substitution when ``|t| >= 1``) and bisection, since DuckDB has no distribution functions.
 """
 
@@ -115,15 +115,17 @@ def _rows(parts: list[str]) -> str:
     return " UNION ALL ".join(parts)
 
 
-# Student t helpers as correlated scalar subqueries over the row's own columns.
+# Student t helpers as correlated scalar subqueries over the row's own columns; ``_N`` is the
+# (even) number of Simpson intervals.
+_N = 20000
 def _t_cdf_half(x: str, df: str) -> str:
     """Integral of the t density from 0 to ``x`` (x >= 0) by Simpson's rule."""
     dens = (
         f"exp(lgamma(({df} + 1) / 2.0) - lgamma({df} / 2.0) - 0.5 * ln({df} * pi()) "
-        f"- ({df} + 1) / 2.0 * ln(1 + power(i * ({x}) / 2000.0, 2) / {df}))"
+        f"- ({df} + 1) / 2.0 * ln(1 + power(i * ({x}) / {_N}.0, 2) / {df}))"
     )
-    weight = "CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
-    return f"(SELECT ({x}) / 2000.0 / 3.0 * sum({weight} * {dens}) FROM range(2001) r(i))"
+    weight = f"CASE WHEN i = 0 OR i = {_N} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+    return f"(SELECT ({x}) / {_N}.0 / 3.0 * sum({weight} * {dens}) FROM range({_N} + 1) r(i))"
 
 
 def _t_upper_tail(x: str, df: str) -> str:
@@ -131,14 +133,14 @@ def _t_upper_tail(x: str, df: str) -> str:
 
     Integrating over ``u`` in ``(0, 1]`` keeps the relative precision of very small tails.
     """
-    u = "(i / 2000.0)"
+    u = f"(i / {_N}.0)"
     dens = (
         f"exp(lgamma(({df} + 1) / 2.0) - lgamma({df} / 2.0) - 0.5 * ln({df} * pi()) "
         f"- ({df} + 1) / 2.0 * ln(1 + power(({x}) / {u}, 2) / {df})) * ({x}) / power({u}, 2)"
     )
-    weight = "CASE WHEN i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+    weight = f"CASE WHEN i = {_N} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
     return (
-        f"(SELECT 1 / 2000.0 / 3.0 * sum({weight} * {dens}) FROM range(1, 2001) r(i))"
+        f"(SELECT 1 / {_N}.0 / 3.0 * sum({weight} * {dens}) FROM range(1, {_N} + 1) r(i))"
     )
 
 
