@@ -22,8 +22,12 @@ from panelkit.sources.panel import area_codes_of_types
 
 
 def scope_predicate(scope: Scope = DEFAULT_SCOPE) -> Column:
-    """Adjustment, sector and year part of the scope, on normalised (trimmed) columns."""
-    cond = (F.col("sa") == scope.sa) & F.col("year").between(scope.first_year, scope.last_year)
+    """Adjustment, sector and year part of the scope, on normalised (trimmed) columns.
+
+    The integer year test comes first: it is pushed into the Parquet scan and, evaluated
+    before the text tests, spares trimming the rows of other years.
+    """
+    cond = F.col("year").between(scope.first_year, scope.last_year) & (F.col("sa") == scope.sa)
     if scope.naics_sector is not None:
         cond = cond & (F.col("naics_sector") == scope.naics_sector)
     return cond
