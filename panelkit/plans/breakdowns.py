@@ -13,7 +13,13 @@ from panelkit.operators.describe import QUARTILES, area_spread, monthly_spread,
 from panelkit.operators.rank import top_k_per_group
 from panelkit.operators.reshape import months_as_rows
 from panelkit.plans.panels import long_panel
-from panelkit.schema import AGGREGATE_AREA_TYPES, APPLICATIONS, DEFAULT_SCOPE, Scope
+from panelkit.schema import (
+    AGGREGATE_AREA_TYPES,
+    APPLICATIONS,
+    DEFAULT_SCOPE,
+    EMPLOYER_FORMATIONS,
+    Scope,
+)
 from panelkit.sources.panel import PanelTables, area_codes_of_types
 
 
@@ -214,3 +220,50 @@ def aggregate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("n_leaf_areas"), F.lit(0)).cast("long").alias("n_leaf_areas"),
         (F.col("published") - F.col("leaf_sum")).alias("difference"),
     )
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal shape of every series: national totals of each calendar month across years.
+
+    One row per series and month: ``n_years`` with that month present and the mean, minimum and
+    maximum of its national totals, so peaks and dips of the year can be compared directly.
+    """
+    monthly = national_totals(long_panel(spark, data_dir), ["series", "month", "date"], "total")
+    return monthly.groupBy("series", "month").agg(
+        F.min(F.month("date")).alias("month_num"),
+        F.count(F.lit(1)).alias("n_years"),
+        F.avg("total").alias("mean_total"),
+        F.min("total").alias("min_total"),
+        F.max("total").alias("max_total"),
+    )
+
+
+def formation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employer formations per hundred business applications, per area and year.
+
+    Both totals come from one aggregation over the two series (no join); an area and year
+    lacking one of them gets a null total and a null rate, as does a zero application total.
+    """
+    long = long_panel(spark, data_dir).where(F.col("series").isin(APPLICATIONS, EMPLOYER_FORMATIONS))
+    totals = long.groupBy("geo", "year").agg(
+        F.sum(F.when(F.col("series") == APPLICATIONS, F.col("count"))).alias("total_apps"),
+        F.sum(F.when(F.col("series") == EMPLOYER_FORMATIONS, F.col("count"))).alias("total_forms"),
+    )
+    rate = F.try_divide(100.0 * F.col("total_forms"), F.nullif(F.col("total_apps"), F.lit(0.0)))
+    return totals.withColumn("forms_per_100_apps", rate)
+
+
+def area_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's annual total per series and its percent share of the national total.
+
+    National totals (one row per series and year) are aggregated separately and joined back;
+    that side is as small as the number of series times years, so Spark broadcasts it.
+    """
+    per_area = long_panel(spark, data_dir).groupBy("series", "year", "geo").agg(
+        F.sum("count").alias("total")
+    )
+    national = per_area.groupBy("series", "year").agg(F.sum("total").alias("national_total"))
+    share = F.try_divide(100.0 * F.col("total"), F.nullif(F.col("national_total"), F.lit(0.0)))
+    return per_area.join(national, on=["series", "year"], how="inner").select(
+        "series", "year", "geo", "total", "national_total", share.alias("share_pct")
+    )

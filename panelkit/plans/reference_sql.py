@@ -649,3 +649,23 @@ AGGREGATE_RECONCILIATION_SQL = _with(
     "s.leaf_sum, coalesce(s.n_leaf_areas, 0) AS n_leaf_areas, p.published - s.leaf_sum AS difference "
     "FROM pub p FULL OUTER JOIN leafs s ON p.geo = s.geo AND p.series = s.series AND p.date = s.date",
 )
+SEASONAL_PROFILE_SQL = _with(
+    _BASE,
+    "SELECT series, month, CAST(min(month(date)) AS INTEGER) AS month_num, count(*) AS n_years, "
+    "avg(total) AS mean_total, min(total) AS min_total, max(total) AS max_total FROM "
+    "(SELECT series, month, date, sum(count) AS total FROM long GROUP BY series, month, date) "
+    "GROUP BY series, month",
+)
+FORMATION_RATE_SQL = _with(
+    _BASE,
+    "SELECT geo, year, total_apps, total_forms, 100.0 * total_forms / nullif(total_apps, 0) AS forms_per_100_apps "
+    "FROM (SELECT geo, year, sum(count) FILTER (WHERE series = 'BA_BA') AS total_apps, "
+    "sum(count) FILTER (WHERE series = 'BF_SBF8Q') AS total_forms FROM long "
+    "WHERE series IN ('BA_BA', 'BF_SBF8Q') GROUP BY geo, year)",
+)
+AREA_SHARE_OF_NATIONAL_SQL = _with(
+    _BASE,
+    "SELECT series, year, geo, total, sum(total) OVER (PARTITION BY series, year) AS national_total, "
+    "100.0 * total / nullif(sum(total) OVER (PARTITION BY series, year), 0) AS share_pct FROM "
+    "(SELECT series, year, geo, sum(count) AS total FROM long GROUP BY series, year, geo)",
+)
