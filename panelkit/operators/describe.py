@@ -34,19 +34,31 @@ def spread_columns(value: Column, suffix: str) -> dict[str, Column]:
     }
 
 
+def distinct_areas(long: DataFrame, by: Sequence[str], name: str = "n_states") -> DataFrame:
+    """Number of distinct areas per ``by`` group, from a per-area pre-aggregation."""
+    return long.select(*by, "geo").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias(name))
+
+
 def area_spread(long: DataFrame, by: Sequence[str]) -> DataFrame:
     """How counts spread across areas in each ``by`` group.
 
     Every row is a value, so two rows of one area and month both count; ``n_states`` counts
     distinct areas. Columns: ``by``, ``n_states``, ``total_us`` and the ``*_state`` spread.
+
+    The spread is one aggregation keyed by the group alone (one quantile histogram per group
+    and task). The distinct areas come from a separate per-area pre-aggregation; mixing a
+    distinct count into the first aggregation would make Spark key its partial step by group
+    and area, with a quantile buffer for every area. Both sides have one row per group.
     """
     stats = spread_columns(F.col("count"), "_state")
     order = ["mean", "median", "sd", "q1", "q3", "iqr", "min", "max"]
-    return long.groupBy(*by).agg(
-        F.count_distinct("geo").alias("n_states"),
+    spread = long.groupBy(*by).agg(
         F.sum("count").alias("total_us"),
         *[stats[f"{k}_state"].alias(f"{k}_state") for k in order],
     )
+    return spread.join(distinct_areas(long, by), on=list(by), how="inner").select(
+        *by, "n_states", "total_us", *[f"{k}_state" for k in order]
+    )
 
 
 def national_totals(long: DataFrame, by: Sequence[str], name: str) -> DataFrame:

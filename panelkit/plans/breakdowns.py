@@ -9,7 +9,14 @@ from panelkit.functions.calendar import month_start
 from panelkit.functions.cells import decimal_value
 from panelkit.operators.change import annual_change
 from panelkit.operators.clean import scope_predicate
-from panelkit.operators.describe import QUARTILES, area_spread, monthly_spread, national_totals, quarterly_summary
+from panelkit.operators.describe import (
+    QUARTILES,
+    area_spread,
+    distinct_areas,
+    monthly_spread,
+    national_totals,
+    quarterly_summary,
+)
 from panelkit.operators.rank import top_k_per_group
 from panelkit.operators.reshape import months_as_rows
 from panelkit.plans.panels import long_panel
@@ -54,13 +61,11 @@ def approx_series_area_stats(
     The sketch's rank error is at most ``1 / accuracy`` of the group's row count.
     """
     q = F.percentile_approx("count", QUARTILES, accuracy)
-    stats = long_panel(spark, data_dir).groupBy("series", "year", "month").agg(
-        F.count_distinct("geo").alias("n_states"),
-        F.sum("count").alias("total_us"),
-        q.alias("_q"),
-    )
-    return stats.select(
-        "series", "year", "month", "n_states", "total_us",
+    long = long_panel(spark, data_dir)
+    by = ["series", "year", "month"]
+    stats = long.groupBy(*by).agg(F.sum("count").alias("total_us"), q.alias("_q"))
+    return stats.join(distinct_areas(long, by), on=by, how="inner").select(
+        *by, "n_states", "total_us",
         F.col("_q")[0].alias("q1_state"), F.col("_q")[1].alias("median_state"),
         F.col("_q")[2].alias("q3_state"),
     )

@@ -246,7 +246,7 @@ DROPPED_ROW_REASONS_SQL = _with(
 )
 DUPLICATE_KEY_CONFLICTS_SQL = _with(
     _BASE,
-    f"SELECT {_KEYS}, count(*) AS n_versions, sum(copies) AS n_rows FROM "
+    f"SELECT {_KEYS}, count(*) AS n_versions, CAST(sum(copies) AS BIGINT) AS n_rows FROM "
     f"(SELECT {_COLS}, count(*) AS copies FROM scoped GROUP BY ALL) GROUP BY {_KEYS} HAVING count(*) >= 2",
 )
 
@@ -542,7 +542,7 @@ def _anova(src: str, value: str, keys: str, head: str) -> str:
         "CASE WHEN f IS NOT NULL THEN " + _t_two_sided("sqrt(f)", "df_within") + " END AS p_value FROM ("
         "SELECT *, CASE WHEN df_between > 0 AND df_within > 0 AND ss_within > 0 THEN "
         "(ss_between / df_between) / (ss_within / df_within) END AS f FROM ("
-        f"SELECT {k}count(*) - 1 AS df_between, sum(n) - count(*) AS df_within, "
+        f"SELECT {k}count(*) - 1 AS df_between, CAST(sum(n) - count(*) AS BIGINT) AS df_within, "
         "sum(n * power(m - grand, 2)) AS ss_between, sum(ss) AS ss_within FROM ("
         f"SELECT *, sum(n * m) OVER ({part}) / sum(n) OVER ({part}) AS grand FROM ("
         f"SELECT {k}period, count(*) AS n, avg({value}) AS m, "

@@ -12,13 +12,22 @@ from panelkit.schema import table_path
 TABLES = ("monthly_panel", "monthly_panel_num", "area_codes")
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Spark type names and the DuckDB types that stand for them.
+SAME_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "date": "DATE",
+}
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(data_dir, t)}')")
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return names, cur.fetchall()
+    rel = con.sql(sql)
+    return rel.columns, [str(t) for t in rel.types], rel.fetchall()
 
 
 def _norm(v, digits: int):
@@ -47,8 +56,10 @@ def normalized(rows, digits: int = 9) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 9) -> None:
-    names, expected = duckdb_rows(data_dir, sql)
+    names, types, expected = duckdb_rows(data_dir, sql)
     assert spark_df.columns == names, (spark_df.columns, names)
+    spark_types = [SAME_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema]
+    assert spark_types == types, list(zip(names, spark_types, types))
     got = [tuple(r) for r in spark_df.collect()]
     a, b = normalized(got, digits), normalized(expected, digits)
     assert len(a) == len(b), (len(a), len(b))
