@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import quarter_label
+from panelkit.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -39,25 +40,48 @@ def distinct_areas(long: DataFrame, by: Sequence[str], name: str = "n_states") -
     return long.select(*by, "geo").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias(name))
 
 
-def area_spread(long: DataFrame, by: Sequence[str]) -> DataFrame:
+def area_spread(long: DataFrame, by: Sequence[str], quantiles: str = "histogram") -> DataFrame:
     """How counts spread across areas in each ``by`` group.
 
     Every row is a value, so two rows of one area and month both count; ``n_states`` counts
     distinct areas. Columns: ``by``, ``n_states``, ``total_us`` and the ``*_state`` spread.
 
-    The spread is one aggregation keyed by the group alone (one quantile histogram per group
-    and task). The distinct areas come from a separate per-area pre-aggregation; mixing a
-    distinct count into the first aggregation would make Spark key its partial step by group
-    and area, with a quantile buffer for every area. Both sides have one row per group.
+    The moments are one aggregation keyed by the group alone. The distinct areas come from a
+    separate per-area pre-aggregation: mixing a distinct count into the first aggregation
+    would make Spark key its partial step by group and area, with a quantile buffer for every
+    area. ``quantiles`` picks how the exact quartiles are found: ``"histogram"`` (Spark's
+    ``percentile``, one histogram of distinct values per group) or ``"sort"`` (a distributed
+    sort, for groups with too many distinct values for one task).
     """
-    stats = spread_columns(F.col("count"), "_state")
-    order = ["mean", "median", "sd", "q1", "q3", "iqr", "min", "max"]
-    spread = long.groupBy(*by).agg(
-        F.sum("count").alias("total_us"),
-        *[stats[f"{k}_state"].alias(f"{k}_state") for k in order],
-    )
+    c = F.col("count")
+    moments = [
+        F.sum(c).alias("total_us"),
+        F.avg(c).alias("mean_state"),
+        F.stddev_samp(c).alias("sd_state"),
+        F.min(c).alias("min_state"),
+        F.max(c).alias("max_state"),
+    ]
+    if quantiles == "histogram":
+        spread = long.groupBy(*by).agg(*moments, F.percentile(c, QUARTILES).alias("_q"))
+    elif quantiles == "sort":
+        spread = long.groupBy(*by).agg(*moments).join(
+            exact_quantiles(long, "count", QUARTILES, by, name="_q"), on=list(by), how="inner"
+        )
+    else:
+        raise ValueError(f"unknown quantile method {quantiles!r}")
+    q = F.col("_q")
     return spread.join(distinct_areas(long, by), on=list(by), how="inner").select(
-        *by, "n_states", "total_us", *[f"{k}_state" for k in order]
+        *by,
+        "n_states",
+        "total_us",
+        "mean_state",
+        q[1].alias("median_state"),
+        "sd_state",
+        q[0].alias("q1_state"),
+        q[2].alias("q3_state"),
+        (q[2] - q[0]).alias("iqr_state"),
+        "min_state",
+        "max_state",
     )
 
 

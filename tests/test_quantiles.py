@@ -35,3 +35,21 @@ def test_ungrouped_and_empty(spark):
     assert exact_quantiles(df, "v", [0.25, 0.5]).first().q == [2.25, 3.0]
     empty = df.where("v > 100")
     assert exact_quantiles(empty, "v", [0.5]).first().q == [None]
+
+
+def test_area_spread_methods_agree(spark, data_root):
+    import os
+
+    from panelkit.operators.describe import area_spread
+    from panelkit.plans.panels import long_panel
+
+    long = long_panel(spark, os.path.join(data_root, "odd"))
+    by = ["series", "year", "month"]
+    a = {tuple(r[c] for c in by): r for r in area_spread(long, by, "histogram").collect()}
+    b = {tuple(r[c] for c in by): r for r in area_spread(long, by, "sort").collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for col in ("n_states", "q1_state", "median_state", "q3_state", "iqr_state", "min_state"):
+            assert b[k][col] == pytest.approx(a[k][col], rel=1e-12, abs=1e-12), (k, col)
+    with pytest.raises(ValueError):
+        area_spread(long, by, "guess")
