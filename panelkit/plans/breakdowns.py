@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
@@ -17,6 +17,7 @@ from panelkit.operators.describe import (
     national_totals,
     quarterly_summary,
 )
+from panelkit.operators.quantiles import ranked
 from panelkit.operators.rank import top_k_per_group
 from panelkit.operators.reshape import months_as_rows
 from panelkit.plans.panels import long_panel
@@ -27,6 +28,7 @@ from panelkit.schema import (
     EMPLOYER_FORMATIONS,
     Scope,
 )
+from panelkit.session import materialize
 from panelkit.sources.panel import PanelTables, area_codes_of_types
 
 
@@ -272,3 +274,27 @@ def area_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_area.join(national, on=["series", "year"], how="inner").select(
         "series", "year", "geo", "total", "national_total", share.alias("share_pct")
     )
+
+
+def area_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's business-application rank per year and how it moved from its previous year.
+
+    ``rank`` is 1 for the largest annual total (ties by area code); ``prev_rank`` is the rank
+    in the nearest earlier year the area has, and ``rank_change = prev_rank - rank`` (positive
+    when the area moved up). Ranks come from a distributed sort of the per-area totals, so a
+    year's areas are never ranked in a single task; the change is a window over each area's
+    few years.
+    """
+    totals = materialize(
+        long_panel(spark, data_dir)
+        .where(F.col("series") == APPLICATIONS)
+        .groupBy("year", "geo")
+        .agg(F.sum("count").alias("total_apps"))
+    )
+    ranks = ranked(totals, "total_apps", by=["year"], descending=True, tiebreak=["geo"]).select(
+        "geo", "year", "total_apps", (F.col("_rank") + 1).cast("int").alias("rank")
+    )
+    previous = F.lag("rank").over(Window.partitionBy("geo").orderBy("year"))
+    return ranks.withColumn("prev_rank", previous).withColumn(
+        "rank_change", F.col("prev_rank") - F.col("rank")
+    )

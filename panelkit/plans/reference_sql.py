@@ -669,3 +669,11 @@ AREA_SHARE_OF_NATIONAL_SQL = _with(
     "100.0 * total / nullif(sum(total) OVER (PARTITION BY series, year), 0) AS share_pct FROM "
     "(SELECT series, year, geo, sum(count) AS total FROM long GROUP BY series, year, geo)",
 )
+AREA_RANK_CHANGES_SQL = _with(
+    _BASE,
+    "SELECT geo, year, total_apps, rank, prev_rank, prev_rank - rank AS rank_change FROM "
+    "(SELECT *, lag(rank) OVER (PARTITION BY geo ORDER BY year) AS prev_rank FROM "
+    "(SELECT geo, year, total_apps, "
+    "CAST(row_number() OVER (PARTITION BY year ORDER BY total_apps DESC, geo) AS INTEGER) AS rank FROM "
+    "(SELECT year, geo, sum(count) AS total_apps FROM long WHERE series = 'BA_BA' GROUP BY year, geo)))",
+)
