@@ -6,15 +6,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.operators.clean import clean_numeric_panel, clean_text_panel
 from panelkit.operators.reshape import consolidated, long_from_numeric, long_from_text
-from panelkit.schema import DEFAULT_SCOPE, PANEL_COLUMNS, Scope
+from panelkit.schema import DEFAULT_SCOPE, LONG_COLUMNS, LONG_SCHEMA, PANEL_COLUMNS, Scope
 from panelkit.session import checkpoint_root
 from panelkit.sources.export import read_export, write_csv
 from panelkit.sources.panel import PanelTables
 
 
+# Stored layout of the long panel: data columns first, then the partition columns.
+LONG_PARTITIONED_SCHEMA = T.StructType(
+    [f for f in LONG_SCHEMA.fields if f.name not in ("series", "year")]
+    + [f for f in LONG_SCHEMA.fields if f.name in ("series", "year")]
+)
+
+
 def panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the text panel with its schema checked and text normalised.
 
@@ -95,3 +103,19 @@ def combined_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     text = long_panel(spark, data_dir).withColumn("delivery", F.lit("text"))
     number = numeric_long_panel(spark, data_dir).withColumn("delivery", F.lit("number"))
     return text.unionByName(number)
+
+
+def write_long_panel(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Store the long panel as Parquet partitioned by series and year, and return it read back.
+
+    Later analyses of a large panel can then read this table instead of cleaning the raw panel
+    again; a filter on series or year prunes whole folders. The output folder must not exist.
+    """
+    long = long_panel(spark, data_dir)
+    long.write.mode("errorifexists").partitionBy("series", "year").parquet(output_path)
+    return read_long_panel(spark, output_path)
+
+
+def read_long_panel(spark: SparkSession, path: str) -> DataFrame:
+    """A long panel stored by :func:`write_long_panel`, columns in their usual order."""
+    return spark.read.schema(LONG_PARTITIONED_SCHEMA).parquet(path).select(*LONG_COLUMNS)
