@@ -135,3 +135,23 @@ def test_text_is_trimmed_and_na_becomes_null(spark):
     assert (r.sa, r.naics_sector, r.geo) == ("U", "TOTAL", "CA")
     assert r.jan is None and r.feb is None
     assert r.mar == "na" and r.apr == "1,204" and r.jun == "Ünï"
+
+
+def test_csv_columns_match_by_header_name(spark, scratch):
+    path = os.path.join(scratch, "shuffled.csv")
+    header = "note,dec,nov,oct,sep,aug,jul,jun,may,apr,mar,feb,jan,year,geo,series,naics_sector,sa"
+    # Invented row with the month columns in reverse order and an unused column.
+    line = "x,12,11,10,9,8,7,6,5,4,3,2,1,2021, CA ,BA_BA,TOTAL,U"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(header + "\n" + line + "\n")
+    r = read_panel_csv(spark, path).first()
+    assert (r.sa, r.geo, r.year, r.jan, r.dec) == ("U", "CA", 2021, "1", "12")
+    assert read_panel_csv(spark, path).columns[:5] == ["sa", "naics_sector", "series", "geo", "year"]
+
+
+def test_csv_without_a_month_fails(spark, scratch):
+    path = os.path.join(scratch, "short.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("sa,naics_sector,series,geo,year,jan\nU,TOTAL,BA_BA,CA,2021,1\n")
+    with pytest.raises(PanelSchemaError):
+        read_panel_csv(spark, path)
