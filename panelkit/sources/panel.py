@@ -38,8 +38,10 @@ def _check_columns(df: DataFrame, month_types: tuple[type, ...], what: str) -> N
 
 
 def _text_month(c: str) -> Column:
+    # One membership test evaluates the trimmed cell once; filters that Spark pushes below
+    # this projection repeat the whole expression for every reference to the month.
     cell = trim_text(F.col(c))
-    return F.when((cell == "") | (cell == "NA"), F.lit(None).cast("string")).otherwise(cell)
+    return F.when(cell.isin("", "NA"), F.lit(None).cast("string")).otherwise(cell)
 
 
 def normalize_text_panel(raw: DataFrame) -> DataFrame:
