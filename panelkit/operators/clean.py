@@ -47,10 +47,15 @@ def in_scope(panel: DataFrame, areas: DataFrame, scope: Scope = DEFAULT_SCOPE) -
 
 
 def complete_text_row() -> Column:
-    """No column is null and no text month reads as NaN or an infinity."""
-    present = reduce(and_, [F.col(c).isNotNull() for c in KEY_COLUMNS + MONTHS])
-    special = reduce(or_, [is_special_text(F.col(m)) for m in MONTHS])
-    return present & ~special
+    """No column is null and no text month reads as NaN or an infinity.
+
+    Each month is referenced once: a null cell makes the pattern test null, which counts as
+    incomplete. Spark pushes this filter below the loading projection and re-derives the
+    trimmed cell at every reference, so a separate null test would trim every month again.
+    """
+    keys = reduce(and_, [F.col(c).isNotNull() for c in KEY_COLUMNS])
+    usable = [F.coalesce(~is_special_text(F.col(m)), F.lit(False)) for m in MONTHS]
+    return reduce(and_, usable, keys)
 
 
 def complete_numeric_row() -> Column:
