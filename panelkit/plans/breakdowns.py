@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
 from panelkit.functions.cells import decimal_value
-from panelkit.operators.change import annual_change
+from panelkit.operators.change import annual_change, monthly_change
 from panelkit.operators.clean import scope_predicate
 from panelkit.operators.describe import (
     QUARTILES,
@@ -37,6 +37,15 @@ def series_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_change(long_panel(spark, data_dir), ["series"])
 
 
+def series_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National monthly totals and percent change from the preceding month, for every series.
+
+    Shows the month-to-month swings that annual totals smooth over; a month whose predecessor is
+    not covered gets no change.
+    """
+    return monthly_change(long_panel(spark, data_dir), ["series"])
+
+
 def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual totals and percent change per area and series."""
     return annual_change(long_panel(spark, data_dir), ["geo", "series"])

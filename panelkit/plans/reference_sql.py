@@ -394,6 +394,15 @@ YEAR_OVER_YEAR_SQL = _with(
     _yoy("yoy_src", "series") + " ORDER BY series, year",
 )
 SERIES_YEAR_OVER_YEAR_SQL = _with(_BASE, _yoy("long", "series"))
+# National monthly totals per series with the change from the preceding calendar month.
+SERIES_MONTH_OVER_MONTH_SQL = _with(
+    _BASE,
+    "SELECT series, date, total, prev_total, 100 * (total - prev_total) / nullif(prev_total, 0) "
+    "AS mom_change_pct FROM (SELECT series, date, total, CASE WHEN lag(date) OVER w = "
+    "CAST(date - INTERVAL 1 MONTH AS DATE) THEN lag(total) OVER w END AS prev_total FROM "
+    "(SELECT series, date, sum(count) AS total FROM long GROUP BY series, date) "
+    "WINDOW w AS (PARTITION BY series ORDER BY date))",
+)
 AREA_YEAR_OVER_YEAR_SQL = _with(_BASE, _yoy("long", "geo, series"))
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.operators.change import annual_change
+from panelkit.operators.change import annual_change, monthly_change
 from panelkit.operators.clean import clean_text_panel, distinct_in_scope, in_scope
 from panelkit.operators.reshape import consolidated, long_from_text
 from panelkit.sources.export import read_export, write_csv
@@ -155,3 +155,30 @@ def test_csv_without_a_month_fails(spark, scratch):
         f.write("sa,naics_sector,series,geo,year,jan\nU,TOTAL,BA_BA,CA,2021,1\n")
     with pytest.raises(PanelSchemaError):
         read_panel_csv(spark, path)
+
+
+def test_month_over_month_needs_the_preceding_month(spark):
+    import datetime
+
+    d = datetime.date
+    long = spark.createDataFrame(
+        [
+            ("BA_BA", d(2021, 1, 1), 10.0),
+            ("BA_BA", d(2021, 1, 1), 30.0),  # two areas in one month add up
+            ("BA_BA", d(2021, 2, 1), 60.0),
+            ("BA_BA", d(2021, 4, 1), 5.0),  # March is missing: no change across the gap
+            ("BA_BA", d(2021, 12, 1), 0.0),
+            ("BF_BF4Q", d(2022, 1, 1), 7.0),
+            ("BA_BA", d(2022, 1, 1), 9.0),  # predecessor total is zero: no change
+        ],
+        "series string, date date, count double",
+    )
+    got = {(r.series, r.date): (r.total, r.prev_total, r.mom_change_pct) for r in monthly_change(long, ["series"]).collect()}
+    assert got == {
+        ("BA_BA", d(2021, 1, 1)): (40.0, None, None),
+        ("BA_BA", d(2021, 2, 1)): (60.0, 40.0, 50.0),
+        ("BA_BA", d(2021, 4, 1)): (5.0, None, None),
+        ("BA_BA", d(2021, 12, 1)): (0.0, None, None),
+        ("BA_BA", d(2022, 1, 1)): (9.0, 0.0, None),
+        ("BF_BF4Q", d(2022, 1, 1)): (7.0, None, None),
+    }
