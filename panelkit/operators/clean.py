@@ -27,7 +27,9 @@ def scope_predicate(scope: Scope = DEFAULT_SCOPE) -> Column:
     The integer year test comes first: it is pushed into the Parquet scan and, evaluated
     before the text tests, spares trimming the rows of other years.
     """
-    cond = F.col("year").between(scope.first_year, scope.last_year) & (F.col("sa") == scope.sa)
+    codes = scope.adjustments()
+    sa = F.col("sa") == codes[0] if len(codes) == 1 else F.col("sa").isin(*codes)
+    cond = F.col("year").between(scope.first_year, scope.last_year) & sa
     if scope.naics_sector is not None:
         cond = cond & (F.col("naics_sector") == scope.naics_sector)
     return cond

@@ -22,10 +22,12 @@ from panelkit.operators.rank import top_k_per_group
 from panelkit.operators.reshape import months_as_rows
 from panelkit.plans.panels import long_panel
 from panelkit.schema import (
+    ADJUSTED,
     AGGREGATE_AREA_TYPES,
     APPLICATIONS,
     DEFAULT_SCOPE,
     EMPLOYER_FORMATIONS,
+    UNADJUSTED,
     Scope,
 )
 from panelkit.session import materialize
@@ -254,6 +256,35 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied seasonal factor of every series and month: unadjusted over adjusted counts.
+
+    Only areas that publish both an unadjusted and an adjusted count for the series and month
+    take part, so the two sums cover the same areas; ``n_areas`` says how many. A factor above
+    one marks a month that is seasonally strong. One scan reads both adjustments; counts are
+    summed per area with the adjustment as a condition (no join), then per series and month.
+    """
+    both = DEFAULT_SCOPE.with_adjustments(UNADJUSTED, ADJUSTED)
+    return seasonal_factors_of(long_panel(spark, data_dir, both))
+
+
+def seasonal_factors_of(long: DataFrame) -> DataFrame:
+    """Seasonal factors of a long panel holding both adjustments (see :func:`seasonal_factors`)."""
+    sa, count = F.col("sa"), F.col("count")
+    per_area = long.groupBy("series", "date", "geo").agg(
+        F.sum(F.when(sa == UNADJUSTED, count)).alias("unadjusted"),
+        F.sum(F.when(sa == ADJUSTED, count)).alias("adjusted"),
+    )
+    paired = per_area.where(F.col("unadjusted").isNotNull() & F.col("adjusted").isNotNull())
+    totals = paired.groupBy("series", "date").agg(
+        F.count(F.lit(1)).alias("n_areas"),
+        F.sum("unadjusted").alias("unadjusted"),
+        F.sum("adjusted").alias("adjusted"),
+    )
+    factor = F.try_divide(F.col("unadjusted"), F.nullif(F.col("adjusted"), F.lit(0.0)))
+    return totals.withColumn("seasonal_factor", factor)
+
+
 def formation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer formations per hundred business applications, per area and year.
 

@@ -56,8 +56,8 @@ _AREAS = (
 _LEAF = "leaf AS (SELECT geo FROM areas WHERE area_type IN ('state', 'district'))"
 
 
-def _scope(src: str, sector: bool = True) -> str:
-    cond = "sa = 'U' AND year BETWEEN 2021 AND 2024 AND geo IN (SELECT geo FROM leaf)"
+def _scope(src: str, sector: bool = True, sa: str = "'U'") -> str:
+    cond = f"sa IN ({sa}) AND year BETWEEN 2021 AND 2024 AND geo IN (SELECT geo FROM leaf)"
     if sector:
         cond += " AND naics_sector = 'TOTAL'"
     return f"SELECT * FROM {src} WHERE {cond}"
@@ -82,9 +82,9 @@ def _long(cells: str, value: str, where: str) -> str:
     )
 
 
-def _text_chain(sector: bool = True, suffix: str = "") -> list[str]:
+def _text_chain(sector: bool = True, suffix: str = "", sa: str = "'U'") -> list[str]:
     return [
-        f"scoped{suffix} AS ({_scope('load', sector)})",
+        f"scoped{suffix} AS ({_scope('load', sector, sa)})",
         f"dist{suffix} AS (SELECT DISTINCT * FROM scoped{suffix})",
         f"clean{suffix} AS (SELECT * FROM dist{suffix} WHERE {_PRESENT} AND NOT ({_TEXT_SPECIAL}))",
         f"cells{suffix} AS ({_cells('clean' + suffix)})",
@@ -665,6 +665,15 @@ SEASONAL_PROFILE_SQL = _with(
     "(SELECT series, month, date, sum(count) AS total FROM long GROUP BY series, month, date) "
     "GROUP BY series, month",
 )
+# Per series and month, unadjusted and adjusted sums over the areas publishing both, and their ratio.
+SEASONAL_FACTORS_SQL = _with(
+    [_LOAD, _AREAS, _LEAF] + _text_chain(sa="'U', 'A'"),
+    "SELECT series, date, count(*) AS n_areas, sum(u) AS unadjusted, sum(a) AS adjusted, "
+    "sum(u) / nullif(sum(a), 0) AS seasonal_factor FROM "
+    "(SELECT series, date, geo, sum(count) FILTER (WHERE sa = 'U') AS u, "
+    "sum(count) FILTER (WHERE sa = 'A') AS a FROM long GROUP BY series, date, geo) "
+    "WHERE u IS NOT NULL AND a IS NOT NULL GROUP BY series, date",
+)
 FORMATION_RATE_SQL = _with(
     _BASE,
     "SELECT geo, year, total_apps, total_forms, 100.0 * total_forms / nullif(total_apps, 0) AS forms_per_100_apps "

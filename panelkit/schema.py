@@ -58,6 +58,10 @@ EXPORT_SCHEMA = T.StructType(
     ]
 )
 
+# Seasonal adjustment codes: not adjusted, adjusted.
+UNADJUSTED = "U"
+ADJUSTED = "A"
+
 # Series codes with an analysis role.
 APPLICATIONS = "BA_BA"
 HIGH_PROPENSITY = "BA_HBA"
@@ -74,10 +78,11 @@ class Scope:
     """Which wide rows an analysis keeps.
 
     The defaults select unadjusted (``U``) all-industry (``TOTAL``) rows of leaf areas for
-    2021 to 2024. ``naics_sector=None`` keeps every sector.
+    2021 to 2024. ``naics_sector=None`` keeps every sector; ``sa`` names one adjustment code or
+    a tuple of several.
     """
 
-    sa: str = "U"
+    sa: str | tuple[str, ...] = "U"
     naics_sector: str | None = "TOTAL"
     first_year: int = 2021
     last_year: int = 2024
@@ -86,6 +91,12 @@ class Scope:
     def with_all_sectors(self) -> "Scope":
         return Scope(self.sa, None, self.first_year, self.last_year, self.area_types)
 
+    def with_adjustments(self, *sa: str) -> "Scope":
+        return Scope(tuple(sa), self.naics_sector, self.first_year, self.last_year, self.area_types)
+
+    def adjustments(self) -> tuple[str, ...]:
+        return (self.sa,) if isinstance(self.sa, str) else tuple(self.sa)
+
 
 DEFAULT_SCOPE = Scope()
 

@@ -182,3 +182,31 @@ def test_month_over_month_needs_the_preceding_month(spark):
         ("BA_BA", d(2022, 1, 1)): (9.0, 0.0, None),
         ("BF_BF4Q", d(2022, 1, 1)): (7.0, None, None),
     }
+
+
+def test_seasonal_factors_pair_areas_publishing_both(spark):
+    import datetime
+
+    from panelkit.operators.clean import clean_text_panel
+    from panelkit.plans.breakdowns import seasonal_factors_of
+    from panelkit.schema import DEFAULT_SCOPE
+    from tests.helpers import row, text_panel
+
+    rows = [
+        row("BA_BA", "CA", 2021, "10"),
+        row("BA_BA", "CA", 2021, "8", sa="A"),
+        row("BA_BA", "TX", 2021, "30"),  # no adjusted row: left out
+        row("BA_BA", "DC", 2021, ["6"] + ["2"] * 11),
+        row("BA_BA", "DC", 2021, ["4"] + ["D"] * 11, sa="A"),  # unreadable months: unpaired
+        row("BF_BF4Q", "CA", 2021, "5"),
+        row("BF_BF4Q", "CA", 2021, "0", sa="A"),  # zero adjusted: no factor
+        row("BF_BF4Q", "CA", 2021, "5", sa="X"),  # other adjustment codes stay out
+    ]
+    scope = DEFAULT_SCOPE.with_adjustments("U", "A")
+    long = long_from_text(clean_text_panel(normalize_text_panel(text_panel(spark, rows)), areas(spark), scope))
+    got = {(r.series, r.date.month): tuple(r[2:]) for r in seasonal_factors_of(long).collect()}
+    assert got[("BA_BA", 1)] == (2, 16.0, 12.0, 16.0 / 12.0)
+    assert got[("BA_BA", 2)] == (1, 10.0, 8.0, 1.25)
+    assert got[("BF_BF4Q", 3)] == (1, 5.0, 0.0, None)
+    assert len(got) == 24 and all(k[1] in range(1, 13) for k in got)
+    assert {r.date for r in seasonal_factors_of(long).collect()} <= {datetime.date(2021, m, 1) for m in range(1, 13)}
