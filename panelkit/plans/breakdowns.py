@@ -240,6 +240,27 @@ def aggregate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sector_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's all-industry count beside the sum of its sector counts, per series and month.
+
+    ``all_industries`` sums the all-industry rows, ``sector_sum`` the rows of every other
+    sector, ``n_sectors`` counts the sectors present and ``difference`` is their gap; a side
+    that is absent stays null. Counts are first summed per sector, so the sector count is a
+    plain row count; neither step joins.
+    """
+    total = DEFAULT_SCOPE.naics_sector
+    per_sector = _sector_long(spark, data_dir).groupBy("geo", "series", "date", "naics_sector").agg(
+        F.sum("count").alias("_sum")
+    )
+    is_total = F.col("naics_sector") == total
+    sides = per_sector.groupBy("geo", "series", "date").agg(
+        F.sum(F.when(is_total, F.col("_sum"))).alias("all_industries"),
+        F.sum(F.when(~is_total, F.col("_sum"))).alias("sector_sum"),
+        F.count(F.when(~is_total, F.lit(1))).alias("n_sectors"),
+    )
+    return sides.withColumn("difference", F.col("all_industries") - F.col("sector_sum"))
+
+
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal shape of every series: national totals of each calendar month across years.
 

@@ -665,6 +665,17 @@ SEASONAL_PROFILE_SQL = _with(
     "(SELECT series, month, date, sum(count) AS total FROM long GROUP BY series, month, date) "
     "GROUP BY series, month",
 )
+# Per area, series and month: all-industry sum beside the sum over the other sectors.
+SECTOR_RECONCILIATION_SQL = _with(
+    [_LOAD, _AREAS, _LEAF] + _text_chain(sector=False),
+    "SELECT geo, series, date, all_industries, sector_sum, n_sectors, "
+    "all_industries - sector_sum AS difference FROM "
+    "(SELECT geo, series, date, sum(s) FILTER (WHERE naics_sector = 'TOTAL') AS all_industries, "
+    "sum(s) FILTER (WHERE naics_sector <> 'TOTAL') AS sector_sum, "
+    "count(*) FILTER (WHERE naics_sector <> 'TOTAL') AS n_sectors FROM "
+    "(SELECT geo, series, date, naics_sector, sum(count) AS s FROM long "
+    "GROUP BY geo, series, date, naics_sector) GROUP BY geo, series, date)",
+)
 # Per series and month, unadjusted and adjusted sums over the areas publishing both, and their ratio.
 SEASONAL_FACTORS_SQL = _with(
     [_LOAD, _AREAS, _LEAF] + _text_chain(sa="'U', 'A'"),
