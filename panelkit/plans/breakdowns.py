@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
 from panelkit.functions.cells import decimal_value
-from panelkit.operators.change import annual_change, monthly_change
+from panelkit.operators.change import annual_change, monthly_change, trailing_total
 from panelkit.operators.clean import scope_predicate
 from panelkit.operators.describe import (
     QUARTILES,
@@ -48,6 +48,15 @@ def series_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_change(long_panel(spark, data_dir), ["series"])
 
 
+def series_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National monthly totals per series with the sum over the trailing twelve months.
+
+    A trailing annual total moves with every month but carries no seasonal swing, so it shows
+    the direction of applications and formations earlier than calendar-year totals do.
+    """
+    return trailing_total(long_panel(spark, data_dir), ["series"], months=12)
+
+
 def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual totals and percent change per area and series."""
     return annual_change(long_panel(spark, data_dir), ["geo", "series"])

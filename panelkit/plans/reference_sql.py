@@ -403,6 +403,16 @@ SERIES_MONTH_OVER_MONTH_SQL = _with(
     "(SELECT series, date, sum(count) AS total FROM long GROUP BY series, date) "
     "WINDOW w AS (PARTITION BY series ORDER BY date))",
 )
+# National monthly totals per series with the sum over the trailing twelve calendar months,
+# null unless all twelve months of the span are present.
+SERIES_TRAILING_TOTALS_SQL = _with(
+    _BASE,
+    "SELECT series, date, total, months_covered, CASE WHEN months_covered = 12 THEN span_total END "
+    "AS trailing_total FROM (SELECT series, date, total, count(*) OVER w AS months_covered, "
+    "sum(total) OVER w AS span_total FROM (SELECT series, date, sum(count) AS total FROM long "
+    "GROUP BY series, date) WINDOW w AS (PARTITION BY series ORDER BY year(date) * 12 + month(date) "
+    "RANGE BETWEEN 11 PRECEDING AND CURRENT ROW))",
+)
 AREA_YEAR_OVER_YEAR_SQL = _with(_BASE, _yoy("long", "geo, series"))
 
 

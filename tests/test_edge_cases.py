@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.operators.change import annual_change, monthly_change
+from panelkit.operators.change import annual_change, monthly_change, trailing_total
 from panelkit.operators.clean import clean_text_panel, distinct_in_scope, in_scope
 from panelkit.operators.reshape import consolidated, long_from_text
 from panelkit.sources.export import read_export, write_csv
@@ -184,6 +184,37 @@ def test_month_over_month_needs_the_preceding_month(spark):
     }
 
 
+def test_trailing_total_needs_every_month_of_the_span(spark):
+    import datetime
+
+    d = datetime.date
+    # Made-up monthly counts: two areas in every month of 2021 and 2022 except a missing March
+    # 2022, plus a second series covering only five months.
+    rows = [
+        ("BA_BA", d(y, m, 1), float(y - 2000 + m), area)
+        for y in (2021, 2022)
+        for m in range(1, 13)
+        for area in ("CA", "TX")
+        if (y, m) != (2022, 3)
+    ] + [("BF_BF4Q", d(2023, m, 1), 1.0, "CA") for m in range(1, 6)]
+    long = spark.createDataFrame(rows, "series string, date date, count double, geo string")
+    got = {(r.series, r.date): (r.total, r.months_covered, r.trailing_total) for r in trailing_total(long, ["series"]).collect()}
+
+    totals: dict[tuple[str, datetime.date], float] = {}
+    for series, date, count, _ in rows:
+        totals[(series, date)] = totals.get((series, date), 0.0) + count
+    expected = {}
+    for (series, date), total in totals.items():
+        index = date.year * 12 + date.month
+        span = [v for (s, t), v in totals.items() if s == series and 0 <= index - (t.year * 12 + t.month) < 12]
+        expected[(series, date)] = (total, len(span), sum(span) if len(span) == 12 else None)
+    assert got == expected
+    assert got[("BA_BA", d(2021, 12, 1))][2] == sum(2 * (21.0 + m) for m in range(1, 13))
+    assert got[("BA_BA", d(2022, 2, 1))][2] is not None
+    assert all(got[("BA_BA", d(2022, m, 1))][2] is None for m in range(4, 13))
+    assert all(v[2] is None for k, v in got.items() if k[0] == "BF_BF4Q")
+
+
 def test_seasonal_factors_pair_areas_publishing_both(spark):
     import datetime
 
