@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
@@ -25,8 +25,11 @@ from panelkit.schema import (
     ADJUSTED,
     AGGREGATE_AREA_TYPES,
     APPLICATIONS,
+    CORPORATE_APPLICATIONS,
     DEFAULT_SCOPE,
     EMPLOYER_FORMATIONS,
+    HIGH_PROPENSITY,
+    PLANNED_WAGE_APPLICATIONS,
     UNADJUSTED,
     Scope,
 )
@@ -330,6 +333,45 @@ def formation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("forms_per_100_apps", rate)
 
 
+def application_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and year, business applications and the percent of them in each application kind.
+
+    The kinds are high-propensity applications, applications from corporations and applications
+    with planned wages; each is a subset of all applications, so the shares say how much of an
+    area's filing is likely to become an employer business. All four totals come from one
+    aggregation over the four series (no join); a missing series gives a null total and share,
+    as does a zero application total.
+    """
+    return application_mix_of(long_panel(spark, data_dir))
+
+
+def application_mix_of(long: DataFrame) -> DataFrame:
+    """:func:`application_mix` over any long panel (``geo``, ``year``, ``series``, ``count``)."""
+    kinds = [
+        (HIGH_PROPENSITY, "high_propensity"),
+        (CORPORATE_APPLICATIONS, "corporate"),
+        (PLANNED_WAGE_APPLICATIONS, "planned_wages"),
+    ]
+    series = [APPLICATIONS] + [code for code, _ in kinds]
+    long = long.where(F.col("series").isin(*series))
+
+    def total_of(code: str) -> Column:
+        return F.sum(F.when(F.col("series") == code, F.col("count")))
+
+    totals = long.groupBy("geo", "year").agg(
+        total_of(APPLICATIONS).alias("total_apps"),
+        *[total_of(code).alias(name) for code, name in kinds],
+    )
+    apps = F.nullif(F.col("total_apps"), F.lit(0.0))
+    return totals.select(
+        "geo",
+        "year",
+        "total_apps",
+        *[name for _, name in kinds],
+        *[F.try_divide(100.0 * F.col(name), apps).alias(f"{name}_pct") for _, name in kinds],
+    )
+
+
 def area_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's annual total per series and its percent share of the national total.
 

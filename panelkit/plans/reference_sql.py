@@ -702,6 +702,20 @@ FORMATION_RATE_SQL = _with(
     "sum(count) FILTER (WHERE series = 'BF_SBF8Q') AS total_forms FROM long "
     "WHERE series IN ('BA_BA', 'BF_SBF8Q') GROUP BY geo, year)",
 )
+# Per area and year, all business applications and the percent of them that are
+# high-propensity, from corporations or with planned wages.
+APPLICATION_MIX_SQL = _with(
+    _BASE,
+    "SELECT geo, year, total_apps, high_propensity, corporate, planned_wages, "
+    "100.0 * high_propensity / nullif(total_apps, 0) AS high_propensity_pct, "
+    "100.0 * corporate / nullif(total_apps, 0) AS corporate_pct, "
+    "100.0 * planned_wages / nullif(total_apps, 0) AS planned_wages_pct "
+    "FROM (SELECT geo, year, sum(count) FILTER (WHERE series = 'BA_BA') AS total_apps, "
+    "sum(count) FILTER (WHERE series = 'BA_HBA') AS high_propensity, "
+    "sum(count) FILTER (WHERE series = 'BA_CBA') AS corporate, "
+    "sum(count) FILTER (WHERE series = 'BA_WBA') AS planned_wages FROM long "
+    "WHERE series IN ('BA_BA', 'BA_HBA', 'BA_CBA', 'BA_WBA') GROUP BY geo, year)",
+)
 AREA_SHARE_OF_NATIONAL_SQL = _with(
     _BASE,
     "SELECT series, year, geo, total, sum(total) OVER (PARTITION BY series, year) AS national_total, "

@@ -65,6 +65,8 @@ ADJUSTED = "A"
 # Series codes with an analysis role.
 APPLICATIONS = "BA_BA"
 HIGH_PROPENSITY = "BA_HBA"
+CORPORATE_APPLICATIONS = "BA_CBA"
+PLANNED_WAGE_APPLICATIONS = "BA_WBA"
 EMPLOYER_FORMATIONS = "BF_SBF8Q"
 
 # Area types whose sums make national totals.

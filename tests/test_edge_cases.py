@@ -215,6 +215,34 @@ def test_trailing_total_needs_every_month_of_the_span(spark):
     assert all(v[2] is None for k, v in got.items() if k[0] == "BF_BF4Q")
 
 
+def test_application_mix_shares_and_gaps(spark):
+    from panelkit.plans.breakdowns import application_mix_of
+
+    # Made-up long rows: CA has every kind over two months, TX a zero application total,
+    # WY no applications row at all, and a formation series that the mix ignores.
+    long = spark.createDataFrame(
+        [
+            ("CA", 2022, "BA_BA", 60.0),
+            ("CA", 2022, "BA_BA", 40.0),
+            ("CA", 2022, "BA_HBA", 30.0),
+            ("CA", 2022, "BA_HBA", 10.0),
+            ("CA", 2022, "BA_CBA", 5.0),
+            ("CA", 2022, "BA_WBA", 12.5),
+            ("CA", 2022, "BF_SBF8Q", 7.0),
+            ("TX", 2022, "BA_BA", 0.0),
+            ("TX", 2022, "BA_HBA", 0.0),
+            ("WY", 2023, "BA_HBA", 3.0),
+        ],
+        "geo string, year int, series string, count double",
+    )
+    got = {(r.geo, r.year): tuple(r)[2:] for r in application_mix_of(long).collect()}
+    assert got == {
+        ("CA", 2022): (100.0, 40.0, 5.0, 12.5, 40.0, 5.0, 12.5),
+        ("TX", 2022): (0.0, 0.0, None, None, None, None, None),
+        ("WY", 2023): (None, 3.0, None, None, None, None, None),
+    }
+
+
 def test_seasonal_factors_pair_areas_publishing_both(spark):
     import datetime
 
