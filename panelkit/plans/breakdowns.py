@@ -218,19 +218,24 @@ def leaf_sums(long: DataFrame, areas: DataFrame) -> DataFrame:
     """Sums of leaf rows per aggregate area: ``geo, series, date, leaf_sum, n_leaf_areas``.
 
     The nation gets every leaf row; a region gets the rows of the areas whose parent it is.
-    Rows are summed per leaf area first, so the area count is a row count.
+    Rows are summed per leaf area first, so the area count is a row count. Each per-leaf sum is
+    then sent to both of its aggregate areas at once, so the long panel is scanned and
+    aggregated a single time for the regions and the nation together.
     """
     per_leaf = long.groupBy("geo", "series", "date").agg(F.sum("count").alias("_sum"))
     regions = areas.where(F.col("area_type") == "region").select(F.col("geo").alias("parent_geo"))
-    parents = areas.join(regions, on="parent_geo", how="left_semi").select("geo", "parent_geo")
-    by_region = per_leaf.join(parents, on="geo", how="inner").groupBy(
-        F.col("parent_geo").alias("geo"), "series", "date"
-    ).agg(F.sum("_sum").alias("leaf_sum"), F.count(F.lit(1)).alias("n_leaf_areas"))
+    parents = (
+        areas.join(regions, on="parent_geo", how="left_semi").select("geo", "parent_geo").distinct()
+    )
     nation = areas.where(F.col("area_type") == "nation").agg(F.min("geo")).scalar()
-    by_nation = per_leaf.groupBy("series", "date").agg(
-        F.sum("_sum").alias("leaf_sum"), F.count(F.lit(1)).alias("n_leaf_areas")
-    ).select(nation.alias("geo"), "series", "date", "leaf_sum", "n_leaf_areas")
-    return by_region.unionByName(by_nation.where(F.col("geo").isNotNull()))
+    targets = per_leaf.join(parents, on="geo", how="left").select(
+        F.explode(F.array(F.col("parent_geo"), nation)).alias("target"), "series", "date", "_sum"
+    )
+    return (
+        targets.where(F.col("target").isNotNull())
+        .groupBy(F.col("target").alias("geo"), "series", "date")
+        .agg(F.sum("_sum").alias("leaf_sum"), F.count(F.lit(1)).alias("n_leaf_areas"))
+    )
 
 
 def aggregate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

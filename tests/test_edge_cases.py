@@ -243,6 +243,37 @@ def test_application_mix_shares_and_gaps(spark):
     }
 
 
+def test_leaf_sums_send_each_leaf_to_its_region_and_the_nation(spark):
+    import datetime
+
+    from panelkit.plans.breakdowns import leaf_sums
+    from tests.helpers import AREA_ROWS, AREA_SCHEMA
+
+    d = datetime.date(2022, 1, 1)
+    # Made-up lookup with one area listed twice; its rows must still count once.
+    area_rows = AREA_ROWS + [("TX", "Plains State", "state", "SO"), ("GU", "Island", "state", None)]
+    lookup = spark.createDataFrame(area_rows, AREA_SCHEMA)
+    long = spark.createDataFrame(
+        [
+            ("CA", "BA_BA", d, 10.0),
+            ("CA", "BA_BA", d, 5.0),
+            ("TX", "BA_BA", d, 7.0),
+            ("DC", "BA_BA", d, 1.0),
+            ("GU", "BA_BA", d, 2.0),  # no region: counted in the nation only
+            ("TX", "BF_SBF8Q", d, 3.0),
+        ],
+        "geo string, series string, date date, count double",
+    )
+    got = {(r.geo, r.series): (r.leaf_sum, r.n_leaf_areas) for r in leaf_sums(long, lookup).collect()}
+    assert got == {
+        ("WE", "BA_BA"): (15.0, 1),
+        ("SO", "BA_BA"): (8.0, 2),
+        ("US", "BA_BA"): (25.0, 4),
+        ("SO", "BF_SBF8Q"): (3.0, 1),
+        ("US", "BF_SBF8Q"): (3.0, 1),
+    }
+
+
 def test_seasonal_factors_pair_areas_publishing_both(spark):
     import datetime
 
