@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
 from panelkit.functions.cells import decimal_value
-from panelkit.operators.change import annual_change, monthly_change, trailing_total
+from panelkit.operators.change import annual_change, monthly_change, monthly_trend, trailing_total
 from panelkit.operators.clean import scope_predicate
 from panelkit.operators.describe import (
     QUARTILES,
@@ -65,6 +65,15 @@ def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_change(long_panel(spark, data_dir), ["geo", "series"])
 
 
+def area_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and series, the straight-line trend of monthly counts and how well it fits.
+
+    Ranks areas by how fast their applications or formations grow month to month, in counts
+    and relative to their size, beyond the first-to-last comparison of annual totals.
+    """
+    return monthly_trend(long_panel(spark, data_dir), ["geo", "series"])
+
+
 def area_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, months observed (repeated keys count twice) and mean monthly count per area and series."""
     totals = long_panel(spark, data_dir).groupBy("geo", "series").agg(

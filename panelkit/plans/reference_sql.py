@@ -413,6 +413,22 @@ SERIES_TRAILING_TOTALS_SQL = _with(
     "GROUP BY series, date) WINDOW w AS (PARTITION BY series ORDER BY year(date) * 12 + month(date) "
     "RANGE BETWEEN 11 PRECEDING AND CURRENT ROW))",
 )
+# Per area and series, a least-squares line through the monthly totals against the number of
+# months since January 2000: slope = (n*Sxy - Sx*Sy) / (n*Sxx - Sx^2), r2 = cov^2 / (var_x * var_y),
+# r2 = 1 for a constant series and both null with a single month.
+AREA_TRENDS_SQL = _with(
+    _BASE,
+    "SELECT geo, series, n AS n_months, sy / n AS mean_monthly, "
+    "CASE WHEN vx <> 0 THEN cv / vx END AS slope_per_month, "
+    "CASE WHEN vx = 0 THEN NULL WHEN flat THEN 1.0 ELSE (cv / vx) * (cv / vy) END AS r2, "
+    "100.0 * (CASE WHEN vx <> 0 THEN cv / vx END) / nullif(sy / n, 0) AS slope_pct_of_mean FROM "
+    "(SELECT geo, series, n, sy, n * sxy - sx * sy AS cv, n * sxx - sx * sx AS vx, "
+    "n * syy - sy * sy AS vy, flat FROM (SELECT geo, series, count(*) AS n, sum(x) AS sx, "
+    "sum(total) AS sy, sum(x * total) AS sxy, sum(x * x) AS sxx, sum(total * total) AS syy, "
+    "min(total) = max(total) AS flat FROM (SELECT geo, series, date, sum(count) AS total, "
+    "CAST((year(date) - 2000) * 12 + month(date) - 1 AS DOUBLE) AS x FROM long "
+    "GROUP BY geo, series, date) GROUP BY geo, series))",
+)
 AREA_YEAR_OVER_YEAR_SQL = _with(_BASE, _yoy("long", "geo, series"))
 
 

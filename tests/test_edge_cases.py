@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.operators.change import annual_change, monthly_change, trailing_total
+from panelkit.operators.change import annual_change, monthly_change, monthly_trend, trailing_total
 from panelkit.operators.clean import clean_text_panel, distinct_in_scope, in_scope
 from panelkit.operators.reshape import consolidated, long_from_text
 from panelkit.sources.export import read_export, write_csv
@@ -274,6 +274,38 @@ def test_leaf_sums_send_each_leaf_to_its_region_and_the_nation(spark):
     }
 
 
+def test_monthly_trend_matches_a_least_squares_fit(spark):
+    import datetime
+
+    import numpy as np
+
+    d = datetime.date
+    # Made-up monthly counts: a rising area with noise and a gap, a flat area and an area with
+    # a single month; CA's January 2021 arrives as two rows that add up.
+    rising = {d(2021, m, 1): float(100 + 7 * m + (m % 3) * 4) for m in range(1, 13) if m != 5}
+    rows = [("CA", "BA_BA", day, value) for day, value in rising.items() if day != d(2021, 1, 1)]
+    rows += [("CA", "BA_BA", d(2021, 1, 1), 60.0), ("CA", "BA_BA", d(2021, 1, 1), rising[d(2021, 1, 1)] - 60.0)]
+    rows += [("TX", "BA_BA", d(2022, m, 1), 42.0) for m in range(1, 13)]
+    rows += [("DC", "BA_BA", d(2023, 6, 1), 9.0)]
+    long = spark.createDataFrame(rows, "geo string, series string, date date, count double")
+    got = {r.geo: r for r in monthly_trend(long, ["geo", "series"]).collect()}
+
+    xs = np.array([(t.year - 2000) * 12 + t.month - 1 for t in rising], dtype=float)
+    ys = np.array(list(rising.values()))
+    slope = np.polyfit(xs, ys, 1)[0]
+    r2 = np.corrcoef(xs, ys)[0, 1] ** 2
+    ca = got["CA"]
+    assert ca.n_months == 11
+    assert ca.mean_monthly == pytest.approx(ys.mean(), rel=1e-12)
+    assert ca.slope_per_month == pytest.approx(slope, rel=1e-9)
+    assert ca.r2 == pytest.approx(r2, rel=1e-9)
+    assert ca.slope_pct_of_mean == pytest.approx(100 * slope / ys.mean(), rel=1e-9)
+    tx = got["TX"]
+    assert (tx.n_months, tx.mean_monthly, tx.slope_per_month, tx.r2, tx.slope_pct_of_mean) == (12, 42.0, 0.0, 1.0, 0.0)
+    dc = got["DC"]
+    assert (dc.n_months, dc.mean_monthly, dc.slope_per_month, dc.r2, dc.slope_pct_of_mean) == (1, 9.0, None, None, None)
+
+
 def test_seasonal_factors_pair_areas_publishing_both(spark):
     import datetime
 
