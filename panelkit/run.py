@@ -1,6 +1,6 @@
 """Run one analysis from the command line and write its result as Parquet.
 
-    spark-submit -m panelkit.run questions.year_over_year /data/panel /results/yoy
+    python -m panelkit.run questions.year_over_year /data/panel /results/yoy
 
 The first argument names a function ``module.function`` of :mod:`panelkit.plans` that takes a
 session and a data folder. The result is written to the output folder, which must not exist
