@@ -389,11 +389,13 @@ def application_mix_of(long: DataFrame) -> DataFrame:
 def area_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's annual total per series and its percent share of the national total.
 
-    National totals (one row per series and year) are aggregated separately and joined back;
-    that side is as small as the number of series times years, so Spark broadcasts it.
+    The per-area totals are materialised once, since both the output rows and the national
+    totals read them. National totals (one row per series and year) are aggregated from them and
+    joined back; that side is as small as the number of series times years, so Spark broadcasts
+    it.
     """
-    per_area = long_panel(spark, data_dir).groupBy("series", "year", "geo").agg(
-        F.sum("count").alias("total")
+    per_area = materialize(
+        long_panel(spark, data_dir).groupBy("series", "year", "geo").agg(F.sum("count").alias("total"))
     )
     national = per_area.groupBy("series", "year").agg(F.sum("total").alias("national_total"))
     share = F.try_divide(100.0 * F.col("total"), F.nullif(F.col("national_total"), F.lit(0.0)))
