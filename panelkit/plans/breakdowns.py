@@ -28,6 +28,8 @@ from panelkit.schema import (
     CORPORATE_APPLICATIONS,
     DEFAULT_SCOPE,
     EMPLOYER_FORMATIONS,
+    FORMATIONS_WITHIN_4Q,
+    FORMATIONS_WITHIN_8Q,
     HIGH_PROPENSITY,
     PLANNED_WAGE_APPLICATIONS,
     UNADJUSTED,
@@ -386,6 +388,30 @@ def application_mix_of(long: DataFrame) -> DataFrame:
     )
 
 
+def formation_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and year, the percent of eight-quarter formations already formed within four.
+
+    Formations are counted within four and within eight quarters of the application;
+    ``pct_within_4q`` is the four-quarter count as a percent of the eight-quarter count: a high
+    value means applications turn into businesses quickly. Both counts come from one
+    aggregation over the two series (no join); a missing series or a zero eight-quarter count
+    gives a null percent. Nothing in the data forces the four-quarter count below the
+    eight-quarter one, so a percent above 100 flags an area and year whose counts disagree.
+    """
+    return formation_speed_of(long_panel(spark, data_dir))
+
+
+def formation_speed_of(long: DataFrame) -> DataFrame:
+    """:func:`formation_speed` over any long panel (``geo``, ``year``, ``series``, ``count``)."""
+    long = long.where(F.col("series").isin(FORMATIONS_WITHIN_4Q, FORMATIONS_WITHIN_8Q))
+    totals = long.groupBy("geo", "year").agg(
+        F.sum(F.when(F.col("series") == FORMATIONS_WITHIN_4Q, F.col("count"))).alias("formed_4q"),
+        F.sum(F.when(F.col("series") == FORMATIONS_WITHIN_8Q, F.col("count"))).alias("formed_8q"),
+    )
+    pct = F.try_divide(100.0 * F.col("formed_4q"), F.nullif(F.col("formed_8q"), F.lit(0.0)))
+    return totals.withColumn("pct_within_4q", pct)
+
+
 def area_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's annual total per series and its percent share of the national total.
 

@@ -732,6 +732,15 @@ APPLICATION_MIX_SQL = _with(
     "sum(count) FILTER (WHERE series = 'BA_WBA') AS planned_wages FROM long "
     "WHERE series IN ('BA_BA', 'BA_HBA', 'BA_CBA', 'BA_WBA') GROUP BY geo, year)",
 )
+# Per area and year, formations within four quarters of application as a percent of those
+# within eight quarters.
+FORMATION_SPEED_SQL = _with(
+    _BASE,
+    "SELECT geo, year, formed_4q, formed_8q, 100.0 * formed_4q / nullif(formed_8q, 0) AS pct_within_4q "
+    "FROM (SELECT geo, year, sum(count) FILTER (WHERE series = 'BF_BF4Q') AS formed_4q, "
+    "sum(count) FILTER (WHERE series = 'BF_BF8Q') AS formed_8q FROM long "
+    "WHERE series IN ('BF_BF4Q', 'BF_BF8Q') GROUP BY geo, year)",
+)
 AREA_SHARE_OF_NATIONAL_SQL = _with(
     _BASE,
     "SELECT series, year, geo, total, sum(total) OVER (PARTITION BY series, year) AS national_total, "

@@ -68,6 +68,8 @@ HIGH_PROPENSITY = "BA_HBA"
 CORPORATE_APPLICATIONS = "BA_CBA"
 PLANNED_WAGE_APPLICATIONS = "BA_WBA"
 EMPLOYER_FORMATIONS = "BF_SBF8Q"
+FORMATIONS_WITHIN_4Q = "BF_BF4Q"
+FORMATIONS_WITHIN_8Q = "BF_BF8Q"
 
 # Area types whose sums make national totals.
 LEAF_AREA_TYPES: tuple[str, ...] = ("state", "district")

@@ -306,6 +306,32 @@ def test_monthly_trend_matches_a_least_squares_fit(spark):
     assert (dc.n_months, dc.mean_monthly, dc.slope_per_month, dc.r2, dc.slope_pct_of_mean) == (1, 9.0, None, None, None)
 
 
+def test_formation_speed_percent_and_gaps(spark):
+    from panelkit.plans.breakdowns import formation_speed_of
+
+    # Made-up long rows: CA has both series over two months, TX a zero eight-quarter count,
+    # WY only the four-quarter series, and an application series the measure ignores.
+    long = spark.createDataFrame(
+        [
+            ("CA", 2022, "BF_BF4Q", 30.0),
+            ("CA", 2022, "BF_BF4Q", 15.0),
+            ("CA", 2022, "BF_BF8Q", 40.0),
+            ("CA", 2022, "BF_BF8Q", 50.0),
+            ("CA", 2022, "BA_BA", 500.0),
+            ("TX", 2022, "BF_BF4Q", 0.0),
+            ("TX", 2022, "BF_BF8Q", 0.0),
+            ("WY", 2023, "BF_BF4Q", 3.0),
+        ],
+        "geo string, year int, series string, count double",
+    )
+    got = {(r.geo, r.year): tuple(r)[2:] for r in formation_speed_of(long).collect()}
+    assert got == {
+        ("CA", 2022): (45.0, 90.0, 50.0),
+        ("TX", 2022): (0.0, 0.0, None),
+        ("WY", 2023): (3.0, None, None),
+    }
+
+
 def test_seasonal_factors_pair_areas_publishing_both(spark):
     import datetime
 
