@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.storage import cut_lineage
 from panelkit.llm.word_hashes import hashed_words, mix
 from panelkit.schema import table_path
 
@@ -29,15 +28,22 @@ WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
 CHUNK_BYTES = 4 << 20
 FACTOR = 0xD6E8FEB86659FD93
-# Sums that start from other word hashes make the second half of a window's 128-bit identity.
+# Changes the word hashes for a second, independent hash of a window.
 SECOND = 0xA0761D6478BD642F
 
-ENTRY_SCHEMA = "target int, known boolean, docs array<bigint>, counts array<int>, keys array<bigint>, checks array<bigint>, anchors array<boolean>"
-FOUND_SCHEMA = "doc bigint, keys array<bigint>"
+# Lookups of blocks send half of a hash, and the partition tells them further apart: a chance
+# match costs a little work. Windows are compared by 96 bits.
+KEY_TYPES = {False: ("int", pa.int32()), True: ("bigint", pa.int64())}
 
 
-def _signed(x: np.ndarray) -> np.ndarray:
-    return x.view(np.int64)
+def _entry_schema(earlier_only: bool) -> str:
+    key = KEY_TYPES[earlier_only][0]
+    return f"target int, known boolean, docs array<bigint>, counts array<int>, keys array<{key}>, checks array<int>, anchors array<boolean>"
+
+
+def _sent(keys: np.ndarray, earlier_only: bool) -> np.ndarray:
+    """Hashes as they travel: whole ones of windows, the lower halves of blocks'."""
+    return keys.view(np.int64) if earlier_only else keys.astype(np.uint32).view(np.int32)
 
 
 def run_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -84,18 +90,18 @@ def _entries(docs, keys, checks, anchors, targets: int, earlier_only: bool) -> p
     else:
         known = np.bincount(group, minlength=len(begin))[group] > 1
         anchors = np.logical_or.reduceat(anchors[order], begin) if len(begin) else anchors
-    rows = [(0, True, [doc], [], found, [], []) for doc, found in _grouped(docs[known], _signed(keys[known]))]
+    rows = [(0, True, [doc], [], found, [], []) for doc, found in _grouped(docs[known], _sent(keys[known], earlier_only))]
     docs, keys, checks = docs[begin], keys[begin], checks[order][begin]
-    target = (mix(keys) % np.uint64(targets)).astype(np.int64)
+    target = ((keys >> np.uint64(32)) % np.uint64(targets)).astype(np.int64)
     order = np.lexsort((docs, target))
-    docs, keys, checks, target = docs[order], _signed(keys[order]), _signed(checks[order]), target[order]
+    docs, keys, checks, target = docs[order], _sent(keys[order], earlier_only), _sent(checks[order], False), target[order]
     for a, b in itertools.pairwise(np.searchsorted(target, np.arange(targets + 1)).tolist()):
         if a < b:
             new = np.append(0, np.flatnonzero(np.diff(docs[a:b])) + 1)
             counts = np.diff(np.append(new, b - a)).astype(np.int32)
             own = (checks[a:b], []) if earlier_only else ([], anchors[order][a:b])
             rows.append((int(target[a]), False, docs[a:b][new], counts, keys[a:b], *own))
-    types = [pa.int32(), pa.bool_(), *map(pa.list_, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()))]
+    types = [pa.int32(), pa.bool_(), *map(pa.list_, (pa.int64(), pa.int32(), KEY_TYPES[earlier_only][1], pa.int32(), pa.bool_()))]
     columns = list(zip(*rows)) or [[]] * len(types)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["target", "known", "docs", "counts", "keys", "checks", "anchors"])
 
@@ -130,13 +136,13 @@ def _anchors(targets: int):
     return looked_up
 
 
-def _among(owner: np.ndarray, keys: np.ndarray, rows: list[dict]) -> np.ndarray:
+def _among(owner: np.ndarray, keys: np.ndarray, rows: list[dict], earlier_only: bool) -> np.ndarray:
     """Which keys are in the list that came with their own text."""
     lists = [r["keys"] or [] for r in rows]
-    wanted = np.fromiter(itertools.chain.from_iterable(lists), np.int64).view(np.uint64)
+    wanted = np.fromiter(itertools.chain.from_iterable(lists), np.int64)
     source = np.repeat(np.arange(len(rows)), [len(x) for x in lists])
-    own = lambda number, key: mix(number.astype(np.uint64) + np.uint64(1)) ^ key
-    return np.isin(own(owner, keys), own(source, wanted))
+    own = lambda number, key: mix(number.astype(np.uint64) + np.uint64(1)) ^ key.astype(np.int64).view(np.uint64)
+    return np.isin(own(owner, _sent(keys, earlier_only)), own(source, wanted))
 
 
 def _extended(targets: int):
@@ -147,7 +153,7 @@ def _extended(targets: int):
             *_, words, first = hashed_words(texts)
             starts, owner = _runs(first, BLOCK)
             hits = np.zeros(len(words) + WINDOW + 1, np.int64)
-            hits[1:][starts] = _among(owner, run_hashes(words, BLOCK)[starts], rows)
+            hits[1:][starts] = _among(owner, run_hashes(words, BLOCK)[starts], rows, False)
             hits = np.cumsum(hits)
             starts, owner = _runs(first, WINDOW)
             near = hits[starts + WINDOW - BLOCK + 1] > hits[starts]
@@ -166,7 +172,7 @@ def _matched(earlier_only: bool):
         parts, docs_of, found_docs, found = [], [], [], []
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found_docs, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["doc", "keys"])
+            return pa.RecordBatch.from_arrays([pa.array(found_docs, pa.int64()), pa.array(found, pa.list_(KEY_TYPES[earlier_only][1]))], ["doc", "keys"])
 
         for batch in batches:
             known = batch.filter(batch.column("known"))
@@ -202,16 +208,18 @@ def _matched(earlier_only: bool):
 def _settled(entries: DataFrame, targets: int, earlier_only: bool) -> DataFrame:
     """``doc, keys`` with one row per document that shares any key."""
     # What is known already needs no partition of its own and is spread evenly.
-    target = F.when(F.col("known"), F.pmod(F.xxhash64("docs"), F.lit(targets)).cast("int")).otherwise(F.col("target"))
-    found = entries.withColumn("target", target).repartition(targets, "target").mapInArrow(_matched(earlier_only), FOUND_SCHEMA)
-    return cut_lineage(found.groupBy("doc").agg(F.flatten(F.collect_list("keys")).alias("keys")))
+    spread = F.pmod(F.xxhash64("docs"), F.lit(targets)).cast("int")
+    target = F.when(F.col("known"), spread).otherwise(F.col("target"))
+    dealt = entries.withColumn("target", target).repartitionById(targets, F.col("target"))
+    found = dealt.mapInArrow(_matched(earlier_only), f"doc bigint, keys array<{KEY_TYPES[earlier_only][0]}>")
+    return found.groupBy("doc").agg(F.flatten(F.collect_list("keys")).alias("keys"))
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, rows in _chunks(batches):
         *_, words, first = hashed_words(texts)
         starts, owner = _runs(first, WINDOW)
-        repeated = starts[_among(owner, run_hashes(words, WINDOW)[starts], rows)]
+        repeated = starts[_among(owner, run_hashes(words, WINDOW)[starts], rows, True)]
         cover = np.bincount(repeated, minlength=len(words) + 1) - np.bincount(repeated + WINDOW, minlength=len(words) + 1)[:len(words) + 1]
         stays = np.cumsum(cover)[:len(words)] == 0
         kept = [b" ".join(itertools.compress(t.split(), stays[a:b].tolist())) for t, (a, b) in zip(texts, itertools.pairwise(first.tolist()))]
@@ -229,12 +237,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document with a smaller id. Windows are judged on the input, not on what is left of it. Kept
     words are joined by one space. Words are parted by ASCII white space only; a null text has
     none. Rows with the same id are one document to each other, so ids should be unique; rows
-    with a null id are left out. ``docs`` is read three times, so it should be a stored table.
+    with a null id are left out. ``docs`` is read twice, so it should be a stored table.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hits = _settled(texts.mapInArrow(_anchors(targets), ENTRY_SCHEMA), targets, False)
-    repeats = _settled(texts.join(hits, "doc").mapInArrow(_extended(targets), ENTRY_SCHEMA), targets, True)
+    hits = _settled(texts.mapInArrow(_anchors(targets), _entry_schema(False)), targets, False)
+    # Both joins deal out the texts alike, so Spark moves these once.
+    repeats = _settled(texts.join(hits, "doc").mapInArrow(_extended(targets), _entry_schema(True)), targets, True)
     schema = "doc bigint, n_words bigint, n_removed bigint, kept_text string"
     return texts.join(repeats, "doc", "left").mapInArrow(_kept, schema).withColumnRenamed("doc", id_col)
 
