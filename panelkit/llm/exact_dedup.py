@@ -22,7 +22,7 @@ from panelkit.schema import table_path
 
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
 # Bytes of distinct text that one table holds before it spills.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 # Each level of spilling uses this many bits of the hash, for as many files.
 FAN_BITS = 4
 HASH_BITS = 64
@@ -102,7 +102,9 @@ def distinct_records(records: Iterable[Record], table_bytes: int = TABLE_BYTES,
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     for batch in batches:
-        yield from zip(*(batch.column(c).to_pylist() for c in ("key", "text", "first", "count")))
+        for start in range(0, len(batch), 256):
+            rows = batch.slice(start, 256)
+            yield from zip(*(rows.column(c).to_pylist() for c in ("key", "text", "first", "count")))
 
 
 def _in_rows(records: Iterator[Record]) -> Iterator[list[Record]]:

@@ -30,7 +30,7 @@ END_ID = 2
 SLACK = 2
 # Sequences that one task merges at a time.
 ITEMS_PER_TASK = 200_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
@@ -172,7 +172,9 @@ def packed_documents(docs: DataFrame, path: str | None = None, capacity: int = C
     """
     pieces = docs.select(F.col(id_col).alias("doc_id"), token_pieces(F.col(text_col), path, capacity).alias("pieces"))
     # A plain inline makes Spark test the list for emptiness first, which encodes every text twice.
-    return packed(pieces.select("doc_id", F.inline_outer("pieces")), capacity)
+    # Stored first, the pieces are packed by the same Python processes that encoded them, rather
+    # than by a second set beside those and their caches.
+    return packed(cut_lineage(pieces.select("doc_id", F.inline_outer("pieces"))), capacity)
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def _feature_column(text: Column, declared: Column) -> Column:
     def extracted(texts: pa.Array, lengths: pa.Array) -> pa.Array:
         rows, at = [], 0
         lengths = lengths.fill_null(0).to_numpy(zero_copy_only=False)
-        for chunk in chunks(texts.to_pylist()):
+        for chunk in chunks(t.as_py() for t in texts):
             index, value, owner = features(chunk, lengths[at:at + len(chunk)])
             cuts = np.searchsorted(owner, np.arange(1, len(chunk)))
             rows += [{"index": i, "value": v} for i, v in zip(np.split(index, cuts), np.split(value, cuts))]
@@ -155,7 +155,7 @@ def quality_score(model: FactorisationMachine | None, text: Column, declared: Co
     def scored(texts: pa.Array, lengths: pa.Array) -> pa.Array:
         found, at = [], 0
         lengths = lengths.fill_null(0).to_numpy(zero_copy_only=False)
-        for chunk in chunks(texts.to_pylist()):
+        for chunk in chunks(t.as_py() for t in texts):
             index, value, owner = features(chunk, lengths[at:at + len(chunk)])
             found.append(model.margin(index, value, np.searchsorted(owner, np.arange(len(chunk)))))
             at += len(chunk)

@@ -22,7 +22,7 @@ LIMIT = 512
 FREQUENT_WORDS = 1 << 15
 LONGEST_FREQUENT = 40
 SAMPLED_TEXTS = 1000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 @functools.lru_cache(maxsize=2)

@@ -6,7 +6,7 @@ taken from running sums over the whole batch, followed by a bit mix. All arithme
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -33,7 +33,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _tables = [_powers(BASE, 2), _powers(INVERSE, 2)]
 
 
-def chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
     """The texts in UTF-8, in order, in lists of about ``CHUNK_BYTES``; null counts as empty."""
     held, size = [], 0
     for text in texts:
