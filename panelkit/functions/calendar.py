@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.schema import MONTHS
-
-
-def month_number(month: Column) -> Column:
-    """1 to 12 for a lower-case three-letter month name; null for anything else."""
-    position = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month)
-    return F.nullif(position, F.lit(0)).cast("int")
-
-
-def month_name(month_num: Column) -> Column:
-    """Lower-case three-letter name of month 1 to 12."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTHS]), month_num.cast("int"))
-
 
 def month_start(year: Column, month_num: Column) -> Column:
     """First day of the given month."""

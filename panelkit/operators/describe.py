@@ -1,10 +1,8 @@
 """Descriptive statistics of long panels: totals, spreads across areas and over months.
 
-Exact quartiles use Spark's ``percentile`` aggregate: the value at sorted position
-``1 + (n - 1) p``, linearly interpolated. It aggregates partially on the map side into a
-histogram of distinct values, so the state of one group is bounded by its number of distinct
-counts rather than its number of rows. :mod:`panelkit.operators.approx` holds sketch-based
-variants whose memory is fixed.
+Quartiles are the values at sorted position ``1 + (n - 1) p``, linearly interpolated. Across areas
+they come from a distributed sort; over months, where a group has at most a few hundred totals,
+from Spark's ``percentile``.
 """
 
 from __future__ import annotations
@@ -40,7 +38,7 @@ def distinct_areas(long: DataFrame, by: Sequence[str], name: str = "n_states") -
     return long.select(*by, "geo").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias(name))
 
 
-def area_spread(long: DataFrame, by: Sequence[str], quantiles: str = "histogram") -> DataFrame:
+def area_spread(long: DataFrame, by: Sequence[str]) -> DataFrame:
     """How counts spread across areas in each ``by`` group.
 
     Every row is a value, so two rows of one area and month both count; ``n_states`` counts
@@ -49,9 +47,8 @@ def area_spread(long: DataFrame, by: Sequence[str], quantiles: str = "histogram"
     The moments are one aggregation keyed by the group alone. The distinct areas come from a
     separate per-area pre-aggregation: mixing a distinct count into the first aggregation
     would make Spark key its partial step by group and area, with a quantile buffer for every
-    area. ``quantiles`` picks how the exact quartiles are found: ``"histogram"`` (Spark's
-    ``percentile``, one histogram of distinct values per group) or ``"sort"`` (a distributed
-    sort, for groups with too many distinct values for one task).
+    area. The exact quartiles come from a distributed sort of counted values
+    (:func:`panelkit.operators.quantiles.exact_quantiles`), so no task holds a whole group.
     """
     c = F.col("count")
     moments = [
@@ -61,14 +58,8 @@ def area_spread(long: DataFrame, by: Sequence[str], quantiles: str = "histogram"
         F.min(c).alias("min_state"),
         F.max(c).alias("max_state"),
     ]
-    if quantiles == "histogram":
-        spread = long.groupBy(*by).agg(*moments, F.percentile(c, QUARTILES).alias("_q"))
-    elif quantiles == "sort":
-        spread = long.groupBy(*by).agg(*moments).join(
-            exact_quantiles(long, "count", QUARTILES, by, name="_q"), on=list(by), how="inner"
-        )
-    else:
-        raise ValueError(f"unknown quantile method {quantiles!r}")
+    quartiles = exact_quantiles(long, "count", QUARTILES, by, name="_q")
+    spread = long.groupBy(*by).agg(*moments).join(quartiles, on=list(by), how="inner")
     q = F.col("_q")
     return spread.join(distinct_areas(long, by), on=list(by), how="inner").select(
         *by,

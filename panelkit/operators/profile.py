@@ -20,6 +20,7 @@ from panelkit.functions.cells import (
     is_nan_text,
 )
 from panelkit.operators.describe import QUARTILES
+from panelkit.operators.quantiles import exact_quantiles
 
 
 def _rows_from_one(one: DataFrame, entries: list[Column]) -> DataFrame:
@@ -107,38 +108,31 @@ def _as_number(c: Column, dtype: T.DataType) -> Column | None:
 def column_summary(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Type, row count, missing cells and, for number and date columns, range, quartiles, mean.
 
-    Dates enter as days since 1970-01-01. Quartiles are exact by default; with ``approximate``
-    they come from a quantile sketch of relative rank error ``1 / accuracy`` and fixed memory,
-    for columns too large for an exact histogram. Minimum, maximum and mean stay exact.
+    Dates enter as days since 1970-01-01. Quartiles are exact by default, from a distributed sort
+    of the counted values of all number columns at once; with ``approximate`` they come from a
+    quantile sketch of relative rank error ``1 / accuracy``. Minimum, maximum and mean stay exact.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("n_rows")]
     entries: list[Column] = []
+    numbers: list[Column] = []
     null_double = F.lit(None).cast("double")
     for position, field in enumerate(df.schema.fields, start=1):
         c = F.col(field.name)
         aggs.append(F.count_if(c.isNull()).alias(f"m{position}"))
         number = _as_number(c, field.dataType)
+        lo = mean = hi = null_double
+        sketch = F.lit(None).cast("array<double>")
         if number is not None:
-            quart = (
-                F.percentile_approx(number, QUARTILES, accuracy).cast("array<double>")
-                if approximate
-                else F.percentile(number, QUARTILES)
-            )
+            numbers.append(F.struct(F.lit(position).alias("column_position"), number.alias("value")))
             aggs += [
                 F.min(number).alias(f"lo{position}"),
-                quart.alias(f"q{position}"),
                 F.avg(number).alias(f"avg{position}"),
                 F.max(number).alias(f"hi{position}"),
             ]
-            lo, q, mean, hi = (
-                F.col(f"lo{position}"),
-                F.col(f"q{position}"),
-                F.col(f"avg{position}"),
-                F.col(f"hi{position}"),
-            )
-            q1, med, q3 = q[0], q[1], q[2]
-        else:
-            lo = q1 = med = mean = q3 = hi = null_double
+            lo, mean, hi = (F.col(f"{k}{position}") for k in ("lo", "avg", "hi"))
+            if approximate:
+                aggs.append(F.percentile_approx(number, QUARTILES, accuracy).cast("array<double>").alias(f"q{position}"))
+                sketch = F.col(f"q{position}")
         entries.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
@@ -147,14 +141,23 @@ def column_summary(df: DataFrame, approximate: bool = False, accuracy: int = 100
                 F.col("n_rows").cast("long").alias("n_values"),
                 F.col(f"m{position}").cast("long").alias("n_missing"),
                 lo.cast("double").alias("min_value"),
-                q1.cast("double").alias("q1"),
-                med.cast("double").alias("median_value"),
                 mean.cast("double").alias("mean_value"),
-                q3.cast("double").alias("q3"),
                 hi.cast("double").alias("max_value"),
+                sketch.alias("sketched"),
             )
         )
-    return _rows_from_one(df.agg(*aggs), entries)
+    rows = _rows_from_one(df.agg(*aggs), entries)
+    if numbers and not approximate:
+        values = df.select(F.inline(F.array(*numbers)))
+        exact = exact_quantiles(values, "value", QUARTILES, ["column_position"], name="exact")
+        rows = rows.join(exact, "column_position", "left")
+        q = F.col("exact")
+    else:
+        q = F.col("sketched")
+    return rows.select(
+        "column_name", "column_position", "data_type", "n_values", "n_missing", "min_value",
+        q[0].alias("q1"), q[1].alias("median_value"), "mean_value", q[2].alias("q3"), "max_value",
+    )
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:

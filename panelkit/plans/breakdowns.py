@@ -272,12 +272,14 @@ def sector_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's all-industry count beside the sum of its sector counts, per series and month.
 
     ``all_industries`` sums the all-industry rows, ``sector_sum`` the rows of every other
-    sector, ``n_sectors`` counts the sectors present and ``difference`` is their gap; a side
+    sector, ``n_sectors`` counts the sectors present and ``difference`` is their gap. Sector codes
+    that differ only in case are one sector here, since both name the same industry; a side
     that is absent stays null. Counts are first summed per sector, so the sector count is a
     plain row count; neither step joins.
     """
     total = DEFAULT_SCOPE.naics_sector
-    per_sector = _sector_long(spark, data_dir).groupBy("geo", "series", "date", "naics_sector").agg(
+    sector = F.upper("naics_sector").alias("naics_sector")
+    per_sector = _sector_long(spark, data_dir).groupBy("geo", "series", "date", sector).agg(
         F.sum("count").alias("_sum")
     )
     is_total = F.col("naics_sector") == total

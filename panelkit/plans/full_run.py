@@ -1,7 +1,9 @@
-"""The whole analysis top to bottom, sharing one materialised long panel."""
+"""The whole analysis top to bottom, over one stored long panel."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,8 @@ from panelkit.operators.inference import boxplot_stats, one_way_anova
 from panelkit.operators.rank import rank_ascending
 from panelkit.plans import comparisons as cmp
 from panelkit.plans import questions as q
-from panelkit.plans.panels import export_folder, long_panel, write_consolidated_export
+from panelkit.plans.panels import export_folder, write_consolidated_export, write_long_panel
 from panelkit.schema import APPLICATIONS, EMPLOYER_FORMATIONS, HIGH_PROPENSITY
-from panelkit.session import materialize
 
 
 def analyses_of(long: DataFrame) -> dict[str, DataFrame]:
@@ -58,23 +59,24 @@ def analyses_of(long: DataFrame) -> dict[str, DataFrame]:
 def full_analysis_run(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Load, clean and reshape once, write the export, and run every question and test.
+    """Load, clean and reshape once, run every question and test, and keep all results.
 
-    The long panel is materialised once (written to the checkpoint folder when one is set) and
-    every analysis reads it. Returns one row per step, in order, with the step's row count;
-    computing those counts runs every analysis.
+    Below ``output_path`` (a new folder, see :func:`panelkit.plans.panels.export_folder`, if not
+    given) the long panel is stored partitioned by series and year, each step's table as Parquet
+    in a folder of its name, and the consolidated export as CSV. Returns one row per step, in
+    order, with the number of rows stored.
     """
-    long = materialize(long_panel(spark, data_dir))
-    path = output_path or export_folder(spark, "full_analysis_export")
-    steps = {"long_panel": long, **analyses_of(long)}
-    steps["consolidated_export"] = write_consolidated_export(long, path)
+    root = (output_path or export_folder(spark, "full_analysis")).rstrip("/")
+    long = write_long_panel(spark, data_dir, f"{root}/long_panel")
+    stored = {"long_panel": long}
+    for name, table in analyses_of(long).items():
+        table.write.mode("errorifexists").parquet(f"{root}/{name}")
+        stored[name] = spark.read.parquet(f"{root}/{name}")
+    stored["consolidated_export"] = write_consolidated_export(long, f"{root}/consolidated_export")
     summaries = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("step"), F.lit(order).alias("step_order"), "n_rows"
         )
-        for order, (name, df) in enumerate(steps.items(), start=1)
+        for order, (name, df) in enumerate(stored.items(), start=1)
     ]
-    result = summaries[0]
-    for summary in summaries[1:]:
-        result = result.unionByName(summary)
-    return result
+    return reduce(DataFrame.unionByName, summaries)

@@ -61,10 +61,12 @@ def distinct_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for written results.
 
-    It lies under the session's shared checkpoint folder, or under its table warehouse when no
-    checkpoint folder is set; both are locations every executor can write to.
+    It lies under the session's checkpoint folder, which all machines share. Without one, an
+    output path must be given instead: a default could be local to each machine.
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError("give an output path, or set spark.checkpoint.dir to a shared folder")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 

@@ -418,16 +418,14 @@ SERIES_TRAILING_TOTALS_SQL = _with(
 # r2 = 1 for a constant series and both null with a single month.
 AREA_TRENDS_SQL = _with(
     _BASE,
-    "SELECT geo, series, n AS n_months, sy / n AS mean_monthly, "
-    "CASE WHEN vx <> 0 THEN cv / vx END AS slope_per_month, "
-    "CASE WHEN vx = 0 THEN NULL WHEN flat THEN 1.0 ELSE (cv / vx) * (cv / vy) END AS r2, "
-    "100.0 * (CASE WHEN vx <> 0 THEN cv / vx END) / nullif(sy / n, 0) AS slope_pct_of_mean FROM "
-    "(SELECT geo, series, n, sy, n * sxy - sx * sy AS cv, n * sxx - sx * sx AS vx, "
-    "n * syy - sy * sy AS vy, flat FROM (SELECT geo, series, count(*) AS n, sum(x) AS sx, "
-    "sum(total) AS sy, sum(x * total) AS sxy, sum(x * x) AS sxx, sum(total * total) AS syy, "
-    "min(total) = max(total) AS flat FROM (SELECT geo, series, date, sum(count) AS total, "
+    "SELECT geo, series, n AS n_months, mean AS mean_monthly, slope AS slope_per_month, r2, "
+    "100.0 * slope / nullif(mean, 0) AS slope_pct_of_mean FROM "
+    "(SELECT geo, series, count(*) AS n, avg(total) AS mean, "
+    "CASE WHEN count(*) > 1 THEN CASE WHEN min(total) = max(total) OR regr_r2(total, x) < 1e-20 THEN 0.0 ELSE regr_slope(total, x) END END AS slope, "
+    "CASE WHEN count(*) > 1 THEN CASE WHEN min(total) = max(total) THEN 1.0 WHEN regr_r2(total, x) < 1e-20 THEN 0.0 ELSE regr_r2(total, x) END END AS r2 "
+    "FROM (SELECT geo, series, date, sum(count) AS total, "
     "CAST((year(date) - 2000) * 12 + month(date) - 1 AS DOUBLE) AS x FROM long "
-    "GROUP BY geo, series, date) GROUP BY geo, series))",
+    "GROUP BY geo, series, date) GROUP BY geo, series)",
 )
 AREA_YEAR_OVER_YEAR_SQL = _with(_BASE, _yoy("long", "geo, series"))
 
@@ -699,8 +697,8 @@ SECTOR_RECONCILIATION_SQL = _with(
     "(SELECT geo, series, date, sum(s) FILTER (WHERE naics_sector = 'TOTAL') AS all_industries, "
     "sum(s) FILTER (WHERE naics_sector <> 'TOTAL') AS sector_sum, "
     "count(*) FILTER (WHERE naics_sector <> 'TOTAL') AS n_sectors FROM "
-    "(SELECT geo, series, date, naics_sector, sum(count) AS s FROM long "
-    "GROUP BY geo, series, date, naics_sector) GROUP BY geo, series, date)",
+    "(SELECT geo, series, date, upper(naics_sector) AS naics_sector, sum(count) AS s FROM long "
+    "GROUP BY ALL) GROUP BY geo, series, date)",
 )
 # Per series and month, unadjusted and adjusted sums over the areas publishing both, and their ratio.
 SEASONAL_FACTORS_SQL = _with(
@@ -755,3 +753,14 @@ AREA_RANK_CHANGES_SQL = _with(
     "CAST(row_number() OVER (PARTITION BY year ORDER BY total_apps DESC, geo) AS INTEGER) AS rank FROM "
     "(SELECT year, geo, sum(count) AS total_apps FROM long WHERE series = 'BA_BA' GROUP BY year, geo)))",
 )
+# Rows of the long panel per value of each category column; months without rows count 0.
+CATEGORY_LEVEL_COUNTS_SQL = _with(
+    _BASE,
+    "SELECT column_name, level, CAST(sum(n) AS BIGINT) AS n_rows FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS level, 1 AS n FROM long"
+        for c in ("sa", "naics_sector", "series", "geo", "month", "series_label")
+    )
+    + " UNION ALL SELECT 'month', unnest(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', "
+    "'sep', 'oct', 'nov', 'dec']), 0) GROUP BY column_name, level",
+)

@@ -67,32 +67,23 @@ def normalize_numeric_panel(raw: DataFrame) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, path: str, prefilter: Column | None) -> DataFrame:
-    raw = spark.read.parquet(path)
-    return raw if prefilter is None else raw.where(prefilter)
-
-
-def read_text_panel(spark: SparkSession, path: str, prefilter: Column | None = None) -> DataFrame:
-    """The wide panel with text month cells at ``path``, normalised.
-
-    ``prefilter`` is applied to the stored (untrimmed) columns, where the file scan can use it
-    to skip data; it must only remove rows that the later, trimmed filters would remove too.
-    """
-    return normalize_text_panel(_scan(spark, path, prefilter))
+def read_text_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The wide panel with text month cells at ``path``, normalised."""
+    return normalize_text_panel(spark.read.parquet(path))
 
 
-def read_numeric_panel(
-    spark: SparkSession, path: str, prefilter: Column | None = None
-) -> DataFrame:
-    """The wide panel with numeric month cells at ``path``, normalised (see ``prefilter`` above)."""
-    return normalize_numeric_panel(_scan(spark, path, prefilter))
+def read_numeric_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The wide panel with numeric month cells at ``path``, normalised."""
+    return normalize_numeric_panel(spark.read.parquet(path))
 
 
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
     """A wide panel delivered as CSV files with a header row, normalised like the Parquet one.
 
     Columns are matched by header name, so their order in the file does not matter; every
-    field is read as text and ``year`` is then read as an integer (null if it is not one).
+    field is read as text and ``year`` is then read as an integer (null if it is not one). All
+    files of a folder must have the same header; reading one that differs fails, since its
+    months would land in the wrong columns.
     """
     raw = (
         spark.read.option("header", True)
@@ -100,6 +91,7 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
         .csv(path)
     )
     if "year" in raw.columns:
@@ -130,12 +122,11 @@ class PanelTables:
         self.spark = spark
         self.data_dir = data_dir
 
-    def text_panel(self, prefilter: Column | None = None) -> DataFrame:
-        return read_text_panel(self.spark, table_path(self.data_dir, "monthly_panel"), prefilter)
+    def text_panel(self) -> DataFrame:
+        return read_text_panel(self.spark, table_path(self.data_dir, "monthly_panel"))
 
-    def numeric_panel(self, prefilter: Column | None = None) -> DataFrame:
-        path = table_path(self.data_dir, "monthly_panel_num")
-        return read_numeric_panel(self.spark, path, prefilter)
+    def numeric_panel(self) -> DataFrame:
+        return read_numeric_panel(self.spark, table_path(self.data_dir, "monthly_panel_num"))
 
     def areas(self) -> DataFrame:
         return read_area_codes(self.spark, table_path(self.data_dir, "area_codes"))

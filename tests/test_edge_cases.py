@@ -90,7 +90,7 @@ def test_export_round_trip_and_overwrite(spark, edge_panel, scratch):
     write_csv(out.limit(3), path)
     write_csv(out, path)
     back = read_export(spark, path)
-    assert back.schema == out.schema or [f.name for f in back.schema] == out.columns
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in out.schema]
     assert sorted(back.collect()) == sorted(out.collect())
     text = "".join(
         open(os.path.join(path, f), encoding="utf-8").read()

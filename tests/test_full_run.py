@@ -1,18 +1,18 @@
-"""The whole run gives each step the rows its standalone query gives, and writes the export."""
+"""The whole run stores for each step the rows that its standalone query gives."""
 
 import os
 
 from panelkit.plans import comparisons, panels, questions
 from panelkit.plans.full_run import full_analysis_run
 from panelkit.sources.export import read_export
+from tests.compare import normalized
 
 
-def test_steps_match_standalone_queries(spark, data_root, scratch):
+def test_stored_tables_equal_standalone_queries(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
-    out = os.path.join(scratch, "export")
+    out = os.path.join(scratch, "run")
     steps = {r.step: r.n_rows for r in full_analysis_run(spark, data_dir, out).collect()}
     standalone = {
-        "long_panel": panels.long_panel,
         "top_areas_by_records": questions.top_areas_by_records,
         "annual_applications": questions.annual_applications,
         "applications_area_stats": questions.applications_area_stats,
@@ -24,10 +24,13 @@ def test_steps_match_standalone_queries(spark, data_root, scratch):
         "period_anova": comparisons.period_anova,
         "period_boxplot_stats": comparisons.period_boxplot_stats,
     }
-    for name, fn in standalone.items():
-        assert steps[name] == fn(spark, data_dir).count(), name
-    written = read_export(spark, out)
+    for name, query in standalone.items():
+        stored, expected = spark.read.parquet(f"{out}/{name}"), query(spark, data_dir)
+        assert stored.columns == expected.columns, name
+        assert normalized(stored.collect()) == normalized(expected.collect()), name
+        assert steps[name] == stored.count()
+    written = read_export(spark, f"{out}/consolidated_export")
     expected = panels.consolidated_export(spark, data_dir, os.path.join(scratch, "again"))
-    assert steps["consolidated_export"] == written.count()
+    assert steps["consolidated_export"] == written.count() == steps["long_panel"]
     assert sorted(written.collect()) == sorted(expected.collect())
     assert len(steps) == 25

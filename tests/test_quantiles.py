@@ -1,11 +1,14 @@
 """The sort-based exact quantiles equal Spark's histogram-based ones, groups, ties and nulls included."""
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.operators.describe import area_spread
 from panelkit.operators.quantiles import exact_quantiles
+from panelkit.plans.panels import long_panel
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -37,19 +40,12 @@ def test_ungrouped_and_empty(spark):
     assert exact_quantiles(empty, "v", [0.5]).first().q == [None]
 
 
-def test_area_spread_methods_agree(spark, data_root):
-    import os
-
-    from panelkit.operators.describe import area_spread
-    from panelkit.plans.panels import long_panel
-
+def test_area_quartiles_equal_percentile(spark, data_root):
     long = long_panel(spark, os.path.join(data_root, "odd"))
     by = ["series", "year", "month"]
-    a = {tuple(r[c] for c in by): r for r in area_spread(long, by, "histogram").collect()}
-    b = {tuple(r[c] for c in by): r for r in area_spread(long, by, "sort").collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        for col in ("n_states", "q1_state", "median_state", "q3_state", "iqr_state", "min_state"):
-            assert b[k][col] == pytest.approx(a[k][col], rel=1e-12, abs=1e-12), (k, col)
-    with pytest.raises(ValueError):
-        area_spread(long, by, "guess")
+    want = long.groupBy(*by).agg(F.percentile("count", [0.25, 0.5, 0.75]).alias("q")).collect()
+    got = {tuple(r[c] for c in by): r for r in area_spread(long, by).collect()}
+    assert len(got) == len(want)
+    for r in want:
+        found = got[tuple(r[c] for c in by)]
+        assert [found.q1_state, found.median_state, found.q3_state] == pytest.approx(r.q)
