@@ -171,8 +171,12 @@ def is_held_out() -> Column:
 
 
 def document_quality_model(docs: DataFrame, labels: DataFrame) -> FactorisationMachine | None:
-    """The model for the document table, from the labels of documents that aren't held out."""
-    known = labels.where(~is_held_out()).select("doc_id", "quality")
+    """The model for the document table, from the labels of documents that aren't held out.
+
+    The training documents are chosen among the labels, so only their texts are moved.
+    """
+    known = labels.where(~is_held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     return fit(docs.select("doc_id", "text", "n_chars").join(known, "doc_id"))
 
 

@@ -53,7 +53,8 @@ def _count(texts: list[str], path: str, frequent: dict[str, int]) -> list[int]:
 
 def frequent_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None) -> dict[str, int]:
     """Token counts of the words most frequent in ``SAMPLED_TEXTS`` texts chosen by a hash of the id."""
-    sample = docs.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLED_TEXTS)
+    chosen = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLED_TEXTS)
+    sample = docs.select(id_col, text_col).join(chosen, id_col, "left_semi")
     words = sample.select(F.explode(F.split(text_col, " ")).alias("word"))
     words = words.where((F.length("word") <= LONGEST_FREQUENT) & ~F.col("word").rlike(r"\s\s"))
     rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
