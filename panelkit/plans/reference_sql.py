@@ -764,3 +764,93 @@ CATEGORY_LEVEL_COUNTS_SQL = _with(
     + " UNION ALL SELECT 'month', unnest(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', "
     "'sep', 'oct', 'nov', 'dec']), 0) GROUP BY column_name, level",
 )
+
+
+def _agreed(value: str) -> str:
+    return f"CASE WHEN min({value}) = max({value}) THEN min({value}) END"
+
+
+_DECIMAL = f"CASE WHEN regexp_matches(cell, {_q(DECIMAL_PATTERN)}) THEN CAST(cell AS DOUBLE) END"
+DELIVERY_DIFFERENCES_SQL = _with(
+    [
+        _LOAD,
+        _LOAD_NUM,
+        f"text_cells AS ({_cells('load')})",
+        f"number_cells AS ({_cells('load_num')})",
+        "covered AS (SELECT geo FROM load WHERE series IS NOT NULL AND year IS NOT NULL "
+        "INTERSECT SELECT geo FROM load_num WHERE series IS NOT NULL AND year IS NOT NULL)",
+        f"both_cells AS (SELECT {_KEYS}, month, {_DECIMAL} AS t, CAST(NULL AS DOUBLE) AS n FROM text_cells "
+        f"UNION ALL SELECT {_KEYS}, month, NULL, CASE WHEN NOT isnan(cell) AND NOT isinf(cell) THEN cell END "
+        "FROM number_cells)",
+        f"counts AS (SELECT {_KEYS}, month, {_agreed('t')} AS text_count, {_agreed('n')} AS number_count "
+        "FROM both_cells WHERE series IS NOT NULL AND year IS NOT NULL AND geo IN (SELECT geo FROM covered) "
+        f"GROUP BY {_KEYS}, month)",
+    ],
+    "SELECT *, number_count - text_count AS difference FROM counts WHERE text_count IS DISTINCT FROM number_count",
+)
+PRE_PANDEMIC_COMPARISON_SQL = _with(
+    [
+        _LOAD,
+        _AREAS,
+        _LEAF,
+        "scoped AS (SELECT * FROM load WHERE sa = 'U' AND naics_sector = 'TOTAL' "
+        "AND year IN (2019, 2021, 2022, 2023, 2024) AND geo IN (SELECT geo FROM leaf))",
+        *_text_chain()[1:],
+    ],
+    "SELECT *, 100 * (mean_after - mean_2019) / nullif(mean_2019, 0) AS change_pct FROM "
+    "(SELECT geo, series, avg(count) FILTER (WHERE year = 2019) AS mean_2019, "
+    "avg(count) FILTER (WHERE year > 2019) AS mean_after FROM long GROUP BY geo, series)",
+)
+_FILLED = [
+    _LOAD,
+    _AREAS,
+    _LEAF,
+    f"scoped AS ({_scope('load')})",
+    f"cells AS ({_cells('scoped')})",
+    "observed AS (SELECT * FROM (SELECT geo, series, make_date(year, month_num, 1) AS date, "
+    f"{_agreed('v')} AS v FROM (SELECT *, {_DECIMAL} AS v FROM cells WHERE series IS NOT NULL) "
+    "GROUP BY ALL) WHERE v IS NOT NULL)",
+    "grid AS (SELECT geo, series, CAST(d AS DATE) AS date FROM (SELECT DISTINCT geo, series FROM observed), "
+    "range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) r(d))",
+    "near AS (SELECT g.geo, g.series, g.date, max(o.date) FILTER (WHERE o.date <= g.date) AS d0, "
+    "min(o.date) FILTER (WHERE o.date >= g.date) AS d1 FROM grid g JOIN observed o USING (geo, series) GROUP BY ALL)",
+    "filled AS (SELECT n.geo, n.series, n.date, CASE WHEN d0 = d1 OR d1 IS NULL THEN a.v WHEN d0 IS NULL THEN b.v "
+    "ELSE a.v + (b.v - a.v) * datediff('month', d0, n.date) / datediff('month', d0, d1) END AS count, "
+    "CASE WHEN d0 = d1 THEN 'observed' ELSE 'filled' END AS status FROM near n "
+    "LEFT JOIN observed a ON a.geo = n.geo AND a.series = n.series AND a.date = d0 "
+    "LEFT JOIN observed b ON b.geo = n.geo AND b.series = n.series AND b.date = d1)",
+]
+GAP_FILLED_PANEL_SQL = _with(_FILLED, "SELECT * FROM filled")
+SEASONALLY_ADJUSTED_PANEL_SQL = _with(
+    [
+        *_FILLED,
+        "trends AS (SELECT geo, series, date, count, (lag(count, 6) OVER w / 2 + lead(count, 6) OVER w / 2 + "
+        "sum(count) OVER (PARTITION BY geo, series ORDER BY date ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)) / 12 "
+        "AS trend FROM filled WINDOW w AS (PARTITION BY geo, series ORDER BY date))",
+        "raw AS (SELECT geo, series, month(date) AS m, avg(count / trend) FILTER (WHERE trend <> 0) AS f "
+        "FROM trends GROUP BY ALL)",
+        "scales AS (SELECT geo, series, CASE WHEN count(f) = 12 THEN avg(f) END AS mean FROM raw GROUP BY ALL)",
+    ],
+    "SELECT *, count / nullif(seasonal_factor, 0) AS adjusted FROM (SELECT t.*, f / nullif(mean, 0) AS seasonal_factor "
+    "FROM trends t JOIN raw r ON r.geo = t.geo AND r.series = t.series AND r.m = month(t.date) "
+    "JOIN scales s ON s.geo = t.geo AND s.series = t.series)",
+)
+AREA_FORECAST_SQL = _with(
+    [
+        *_BASE,
+        "levels AS (SELECT geo, series, month(date) AS m, avg(count) AS level, avg(year) AS mean_year "
+        "FROM long GROUP BY ALL)",
+        "slopes AS (SELECT geo, series, sum((count - level) * (year - mean_year)) / "
+        "nullif(sum((year - mean_year) * (year - mean_year)), 0) AS slope "
+        "FROM (SELECT *, month(date) AS m FROM long) JOIN levels USING (geo, series, m) GROUP BY geo, series)",
+        "next_year AS (SELECT * FROM load WHERE year = 2025 AND sa = 'U' AND naics_sector = 'TOTAL' "
+        "AND geo IN (SELECT geo FROM leaf))",
+        f"next_cells AS ({_cells('next_year')})",
+        f"next_counts AS (SELECT geo, series, month_num AS m, {_agreed('v')} AS published "
+        f"FROM (SELECT *, {_DECIMAL} AS v FROM next_cells) GROUP BY ALL)",
+    ],
+    "SELECT *, forecast - published AS error FROM (SELECT s.geo, s.series, make_date(2025, r.m, 1) AS date, "
+    "level + slope * (2025 - mean_year) AS forecast, published FROM slopes s CROSS JOIN range(1, 13) r(m) "
+    "LEFT JOIN levels l ON l.geo = s.geo AND l.series = s.series AND l.m = r.m "
+    "LEFT JOIN next_counts n ON n.geo = s.geo AND n.series = s.series AND n.m = r.m)",
+)

@@ -8,12 +8,15 @@ as it is so that cleaning can tell a missing month from an unreadable one.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions.cells import trim_text
-from panelkit.schema import MONTHS, PANEL_COLUMNS, TEXT_KEY_COLUMNS, table_path
+from panelkit.schema import LEAF_AREA_TYPES, MONTHS, PANEL_COLUMNS, TEXT_KEY_COLUMNS, table_path
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
@@ -80,23 +83,52 @@ def read_numeric_panel(spark: SparkSession, path: str) -> DataFrame:
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
     """A wide panel delivered as CSV files with a header row, normalised like the Parquet one.
 
-    Columns are matched by header name, so their order in the file does not matter; every
-    field is read as text and ``year`` is then read as an integer (null if it is not one). All
-    files of a folder must have the same header; reading one that differs fails, since its
-    months would land in the wrong columns.
+    Columns are matched by header name in every file, so their order does not matter; every
+    field is read as text and ``year`` is then read as an integer (null if it is not one). A file
+    whose header lacks a panel column fails the load, as does a folder without any header.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", False)
-        .csv(path)
     )
-    if "year" in raw.columns:
-        raw = raw.withColumn("year", trim_text(F.col("year")).try_cast("int"))
-    return normalize_text_panel(raw)
+    panels = []
+    for files in _files_by_header(spark, path):
+        raw = reader.csv(files)
+        if "year" in raw.columns:
+            raw = raw.withColumn("year", trim_text(F.col("year")).try_cast("int"))
+        panels.append(normalize_text_panel(raw))
+    if not panels:
+        raise PanelSchemaError(f"no CSV file with a header in {path}")
+    return reduce(DataFrame.unionByName, panels)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, those with the same first line together."""
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("place"), "_metadata.file_path", "_metadata.file_block_start"
+    )
+    lines = lines.where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return [[unquote(f) for f in r["files"]] for r in groups.orderBy("header").collect()]
+
+
+def store_csv_delivery(spark: SparkSession, csv_path: str, area_codes: list[str], data_dir: str) -> None:
+    """Store a CSV delivery as the tables that every analysis reads, in the new folder ``data_dir``.
+
+    ``area_codes`` lists the areas to analyse; each becomes a leaf area of the lookup. Key text
+    that is empty or ``NA`` is missing, as it is in a month.
+    """
+    panel = read_panel_csv(spark, csv_path)
+    keys = {c: F.when(~F.col(c).isin("", "NA"), F.col(c)) for c in TEXT_KEY_COLUMNS}
+    panel.withColumns(keys).write.mode("errorifexists").parquet(table_path(data_dir, "monthly_panel"))
+    rows = [(code, code, LEAF_AREA_TYPES[0], None) for code in sorted(set(area_codes))]
+    areas = spark.createDataFrame(rows, "geo string, area_name string, area_type string, parent_geo string")
+    areas.write.mode("errorifexists").parquet(table_path(data_dir, "area_codes"))
 
 
 def read_area_codes(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from panelkit.operators.profile import column_summary
 from panelkit.plans.breakdowns import sector_reconciliation
 from panelkit.plans.quality import category_level_counts_of
 from panelkit.schema import LONG_SCHEMA, MONTHS, PANEL_COLUMNS
-from panelkit.sources.panel import read_panel_csv
+from panelkit.sources.panel import PanelSchemaError, read_panel_csv
 from tests.helpers import areas, row, text_panel
 
 
@@ -79,11 +79,18 @@ def test_level_counts(spark):
     assert (got["geo", "CA"], got["geo", "TX"], got["series", "BA_BA"], got["sa", "U"]) == (2, 1, 2, 3)
 
 
-def test_csv_files_with_different_headers_are_refused(spark, scratch):
-    for name, columns in (("a.csv", PANEL_COLUMNS), ("b.csv", PANEL_COLUMNS[:5] + MONTHS[::-1])):
-        cells = {"sa": "U", "naics_sector": "TOTAL", "series": "BA_BA", "geo": "CA", "year": "2021"}
-        with open(os.path.join(scratch, name), "w") as file:
-            file.write(",".join(columns) + "\n" + ",".join(cells.get(c, c) for c in columns) + "\n")
-    assert read_panel_csv(spark, os.path.join(scratch, "b.csv")).first().jan == "jan"
-    with pytest.raises(Exception, match="header"):
-        read_panel_csv(spark, scratch).collect()
+def test_csv_files_may_order_their_columns_differently(spark, scratch):
+    folder = os.path.join(scratch, "a delivery")
+    os.mkdir(folder)
+    orders = {"a.csv": PANEL_COLUMNS, "b.csv": MONTHS[::-1] + ("note",) + PANEL_COLUMNS[:5], "c.csv": PANEL_COLUMNS}
+    for name, columns in orders.items():
+        cells = {c: c for c in (*PANEL_COLUMNS, "note")} | {"year": "2021", "geo": name}
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(",".join(columns) + "\n" + ",".join(cells[c] for c in columns) + "\n")
+    rows = read_panel_csv(spark, folder).collect()
+    assert sorted(r["geo"] for r in rows) == ["a.csv", "b.csv", "c.csv"]
+    assert all(r["year"] == 2021 and [r[m] for m in MONTHS] == list(MONTHS) for r in rows)
+    with open(os.path.join(folder, "d.csv"), "w") as f:
+        f.write(",".join(PANEL_COLUMNS[:-1]) + "\n")
+    with pytest.raises(PanelSchemaError, match="dec"):
+        read_panel_csv(spark, folder)
