@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.operators.describe import quarterly_summary
 from panelkit.operators.inference import boxplot_stats, one_way_anova
@@ -14,6 +16,30 @@ from panelkit.plans import comparisons as cmp
 from panelkit.plans import questions as q
 from panelkit.plans.panels import export_folder, write_consolidated_export, write_long_panel
 from panelkit.schema import APPLICATIONS, EMPLOYER_FORMATIONS, HIGH_PROPENSITY
+from panelkit.sources.panel import store_csv_delivery
+
+# Columns that tell the rows of each reported result apart.
+RESULT_KEYS: dict[str, tuple[str, ...]] = {
+    "top_areas_by_records": ("geo",),
+    "top_areas_by_applications": ("geo",),
+    "annual_applications": ("year",),
+    "applications_area_stats": ("year", "month"),
+    "formations_area_stats": ("year", "month"),
+    "applications_year_stats": ("year",),
+    "formations_year_stats": ("year",),
+    "monthly_applications": ("year", "month"),
+    "filing_type_totals": ("series_label",),
+    "monthly_formations": ("year", "month"),
+    "year_over_year": ("series", "year"),
+    "applications_trend": ("date",),
+    "applications_quarterly": ("year", "quarter"),
+    "high_propensity_trend": ("date",),
+    "high_propensity_quarterly": ("year", "quarter"),
+    "area_group_summary": ("group",),
+    "area_welch_test": (),
+    "period_boxplot_stats": ("period",),
+    "period_anova": (),
+}
 
 
 def analyses_of(long: DataFrame) -> dict[str, DataFrame]:
@@ -80,3 +106,28 @@ def full_analysis_run(
         for order, (name, df) in enumerate(stored.items(), start=1)
     ]
     return reduce(DataFrame.unionByName, summaries)
+
+
+def figures_of(name: str, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``result, row_key, measure, value``: one row per row and numeric column outside the key."""
+    measures = [f.name for f in table.schema if isinstance(f.dataType, T.NumericType) and f.name not in keys]
+    figures = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
+    row_key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+    return table.select(F.lit(name).alias("result"), row_key.alias("row_key"), F.inline(F.array(*figures)))
+
+
+def csv_analysis_report(
+    spark: SparkSession, csv_path: str, area_codes: list[str], output_path: str | None = None
+) -> DataFrame:
+    """Run the whole analysis on a CSV delivery for the listed areas and return all its figures.
+
+    Each run keeps its tables, results and export in a new folder below ``output_path`` (or one
+    from :func:`panelkit.plans.panels.export_folder`). Earlier runs stay as they are.
+    """
+    root = f"{output_path.rstrip('/')}/run-{uuid.uuid4().hex}" if output_path else export_folder(spark, "csv_analysis")
+    store_csv_delivery(spark, csv_path, area_codes, f"{root}/tables")
+    full_analysis_run(spark, f"{root}/tables", f"{root}/results")
+    return reduce(
+        DataFrame.unionByName,
+        [figures_of(name, spark.read.parquet(f"{root}/results/{name}"), keys) for name, keys in RESULT_KEYS.items()],
+    )
