@@ -25,15 +25,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each distinct text, white space aside. Documents without an id stay."""
-    copies = exact_dedup.exact_duplicates(docs).where(~F.col("kept"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """One document of each distinct text, white space aside."""
+    return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with nearly the same fingerprint. Documents without an id stay."""
+    """One document of each group with nearly the same fingerprint.
+
+    Documents without an id stay. Where several rows have the same id, all stay if one of them does.
+    """
     groups = simhash.near_duplicate_documents(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    dropped = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("dropped"))
+    return docs.join(dropped.where("dropped").select("doc_id"), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -178,6 +178,25 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each distinct text, with all columns of ``docs``: that with the smallest id.
+
+    Null and empty texts are equal. A row with a null id stays only where no row of its group has
+    an id. Of rows that repeat an id and its text one stays; an id's other texts are judged on
+    their own. ``docs`` is read twice, so it should be a stored table.
+    """
+    # The join and the removal of repeated rows use the same keys, so texts are moved once.
+    keys = ["digest", "no_id", "id"]
+
+    def keyed(row_id: Column) -> list[Column]:
+        return [row_id.isNull().alias("no_id"), F.coalesce(row_id.cast("long"), F.lit(0)).alias("id")]
+
+    digest = F.unhex(F.sha2(normalised(F.col(text_col)), 256))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"), *keyed(F.col(id_col)))
+    staying = text_groups(docs, id_col, text_col).select("digest", *keyed(F.col("keep_id")))
+    return rows.join(staying, keys, "left_semi").dropDuplicates(keys).select("row.*")
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of an earlier one, so that each text is kept once."""
     return exact_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
