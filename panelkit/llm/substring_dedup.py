@@ -6,44 +6,30 @@ documents share covers at least one whole block of the earlier one, so no shared
 missed. Hits are then extended: of every window of ``WINDOW`` words around a hit, the smallest
 document that has the same words is found, and overlapping windows join to the longest repeats.
 
-Lookups travel as arrays, one for each chunk of texts and target partition. A chunk sends each
-word sequence once however often it has it, so no passage is too common for one task.
+A group of documents looks up each word sequence once, however many of them have it, so no passage
+is too common for the task that owns it.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.text_groups import answers, chunked, flat, grouped_texts, half, messages, senders
 from panelkit.llm.word_hashes import hashed_words, mix
 from panelkit.schema import table_path
 
 WINDOW = 13
 # The longest block of which every WINDOW words contain a whole one.
 BLOCK = (WINDOW + 1) // 2
-CHUNK_BYTES = 4 << 20
 FACTOR = 0xD6E8FEB86659FD93
 # Changes the word hashes for a second, independent hash of a window.
 SECOND = 0xA0761D6478BD642F
-
-# Lookups of blocks send half of a hash, and the partition tells them further apart: a chance
-# match costs a little work. Windows are compared by 96 bits.
-KEY_TYPES = {False: ("int", pa.int32()), True: ("bigint", pa.int64())}
-
-
-def _entry_schema(earlier_only: bool) -> str:
-    key = KEY_TYPES[earlier_only][0]
-    return f"target int, known boolean, docs array<bigint>, counts array<int>, keys array<{key}>, checks array<int>, anchors array<boolean>"
-
-
-def _sent(keys: np.ndarray, earlier_only: bool) -> np.ndarray:
-    """Hashes as they travel: whole ones of windows, the lower halves of blocks'."""
-    return keys.view(np.int64) if earlier_only else keys.astype(np.uint32).view(np.int32)
+KEPT = "doc bigint, n_words bigint, n_removed bigint, kept_text string"
 
 
 def run_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -56,6 +42,16 @@ def run_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     return mix(total)
 
 
+def _words(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a group of texts, and the number of words before each text."""
+    hashes, counts = [], [[0]]
+    for some in chunked(texts.column("text")):
+        *_, words, first = hashed_words(some)
+        hashes.append(words)
+        counts.append(np.diff(first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts).astype(np.int64))
+
+
 def _runs(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """``starts, owner``: each run of ``length`` words within one text, and that text's number."""
     words = np.diff(first)
@@ -64,188 +60,119 @@ def _runs(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, owner[starts]
 
 
-def _grouped(docs: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each document with its distinct keys."""
-    order = np.lexsort((keys, docs))
-    docs, keys = docs[order], keys[order]
-    new = np.flatnonzero(np.diff(docs)) + 1
-    for a, b in itertools.pairwise([0, *new.tolist(), len(docs)] if len(docs) else []):
-        yield int(docs[a]), np.unique(keys[a:b])
+def _blocks(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All runs of BLOCK words: where they start, their distinct keys, whether any run with a key
+    is an index block, how many there are, and the number of each run's key."""
+    starts, owner = _runs(first, BLOCK)
+    indexed = (starts - first[owner]) % BLOCK == 0
+    keys, number, times = np.unique(run_hashes(words, BLOCK)[starts], return_inverse=True, return_counts=True)
+    return starts, keys, np.bincount(number[indexed], minlength=len(keys)) > 0, times, number
 
 
-def _entries(docs, keys, checks, anchors, targets: int, earlier_only: bool) -> pa.RecordBatch:
-    """What a chunk tells the partitions that own its keys, and what it finds out by itself.
+def _anchors(parts: int):
+    """Every run of BLOCK words of a group of texts, marked if it is an index block."""
 
-    ``docs`` are the documents' ids, one for each key. Without ``earlier_only`` one place of each
-    key is sent, and a key with several places is known to be shared. With it, the smallest
-    document's key is sent, and all others are known to repeat it.
-    """
-    order = np.lexsort((docs, keys))
-    docs, keys = docs[order], keys[order]
-    lead = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    group = np.cumsum(lead) - 1
-    begin = np.flatnonzero(lead)
-    if earlier_only:
-        known = docs > docs[begin][group]
-    else:
-        known = np.bincount(group, minlength=len(begin))[group] > 1
-        anchors = np.logical_or.reduceat(anchors[order], begin) if len(begin) else anchors
-    rows = [(0, True, [doc], [], found, [], []) for doc, found in _grouped(docs[known], _sent(keys[known], earlier_only))]
-    docs, keys, checks = docs[begin], keys[begin], checks[order][begin]
-    target = ((keys >> np.uint64(32)) % np.uint64(targets)).astype(np.int64)
-    order = np.lexsort((docs, target))
-    docs, keys, checks, target = docs[order], _sent(keys[order], earlier_only), _sent(checks[order], False), target[order]
-    for a, b in itertools.pairwise(np.searchsorted(target, np.arange(targets + 1)).tolist()):
-        if a < b:
-            new = np.append(0, np.flatnonzero(np.diff(docs[a:b])) + 1)
-            counts = np.diff(np.append(new, b - a)).astype(np.int32)
-            own = (checks[a:b], []) if earlier_only else ([], anchors[order][a:b])
-            rows.append((int(target[a]), False, docs[a:b][new], counts, keys[a:b], *own))
-    types = [pa.int32(), pa.bool_(), *map(pa.list_, (pa.int64(), pa.int32(), KEY_TYPES[earlier_only][1], pa.int32(), pa.bool_()))]
-    columns = list(zip(*rows)) or [[]] * len(types)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["target", "known", "docs", "counts", "keys", "checks", "anchors"])
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[dict]]]:
-    """Texts with the rows that they came in, about ``CHUNK_BYTES`` at a time."""
-    texts, rows, size = [], [], 0
-    for batch in batches:
-        for row in batch.to_pylist():
-            text = (row.pop("text") or "").encode()
-            if texts and size + len(text) > CHUNK_BYTES:
-                yield texts, rows
-                texts, rows, size = [], [], 0
-            texts.append(text)
-            rows.append(row)
-            size += len(text)
-    if texts:
-        yield texts, rows
-
-
-def _anchors(targets: int):
-    """Every run of BLOCK words, marked if it is one of its document's index blocks."""
-
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in _chunks(batches):
-            *_, words, first = hashed_words(texts)
-            starts, owner = _runs(first, BLOCK)
-            keys = run_hashes(words, BLOCK)[starts]
-            docs = np.array([r["doc"] for r in rows], np.int64)[owner]
-            yield _entries(docs, keys, keys, (starts - first[owner]) % BLOCK == 0, targets, False)
+    def looked_up(texts: pa.Table) -> pa.Table:
+        _, keys, indexed, *_ = _blocks(*_words(texts))
+        return messages(texts.column("part")[0].as_py(), keys, parts, keys=half(keys), indexed=indexed)
 
     return looked_up
 
 
-def _among(owner: np.ndarray, keys: np.ndarray, rows: list[dict], earlier_only: bool) -> np.ndarray:
-    """Which keys are in the list that came with their own text."""
-    lists = [r["keys"] or [] for r in rows]
-    wanted = np.fromiter(itertools.chain.from_iterable(lists), np.int64)
-    source = np.repeat(np.arange(len(rows)), [len(x) for x in lists])
-    own = lambda number, key: mix(number.astype(np.uint64) + np.uint64(1)) ^ key.astype(np.int64).view(np.uint64)
-    return np.isin(own(owner, _sent(keys, earlier_only)), own(source, wanted))
-
-
-def _extended(targets: int):
-    """Every run of WINDOW words that contains a hit."""
-
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in _chunks(batches):
-            *_, words, first = hashed_words(texts)
-            starts, owner = _runs(first, BLOCK)
-            hits = np.zeros(len(words) + WINDOW + 1, np.int64)
-            hits[1:][starts] = _among(owner, run_hashes(words, BLOCK)[starts], rows, False)
-            hits = np.cumsum(hits)
-            starts, owner = _runs(first, WINDOW)
-            near = hits[starts + WINDOW - BLOCK + 1] > hits[starts]
-            starts, owner = starts[near], owner[near]
-            docs = np.array([r["doc"] for r in rows], np.int64)[owner]
-            keys, checks = run_hashes(words, WINDOW)[starts], run_hashes(words, WINDOW, SECOND)[starts]
-            yield _entries(docs, keys, checks, np.zeros(len(keys), bool), targets, True)
+def _hit(sent: pa.Table) -> pa.Table:
+    """The looked up runs that several groups of texts have and that any has as an index block."""
+    keys, parts = flat(sent, "keys"), senders(sent, "keys")
+    _, number, times = np.unique(keys, return_inverse=True, return_counts=True)
+    hit = (times > 1) & (np.bincount(number, weights=flat(sent, "indexed"), minlength=len(times)) > 0)
+    return answers(parts[hit[number]], keys[hit[number]])
+
+
+def _windows(texts: pa.Table, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All runs of WINDOW words: where they start, their two hashes and their documents."""
+    starts, owner = _runs(first, WINDOW)
+    docs = texts.column("doc").to_numpy()[owner]
+    return starts, run_hashes(words, WINDOW)[starts], run_hashes(words, WINDOW, SECOND)[starts], docs
+
+
+def _first_docs(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings equal windows together, smallest document first, and for each window
+    in this order the place of the first one equal to it."""
+    order = np.lexsort((docs, checks, keys))
+    keys, checks = keys[order], checks[order]
+    lead = np.append(True, (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1]))[:len(keys)]
+    return order, np.flatnonzero(lead)[np.cumsum(lead) - 1]
+
+
+def _extended(parts: int):
+    """Every run of WINDOW words that contains a hit, once, with the smallest document that has it."""
+
+    def looked_up(texts: pa.Table, hits: pa.Table) -> pa.Table:
+        words, first = _words(texts)
+        starts, keys, indexed, times, number = _blocks(words, first)
+        hit = np.isin(half(keys), flat(hits, "keys")) | (indexed & (times > 1))
+        before = np.zeros(len(words) + WINDOW + 1, np.int64)
+        before[1:][starts] = hit[number]
+        before = np.cumsum(before)
+        starts, keys, checks, docs = _windows(texts, words, first)
+        near = before[starts + WINDOW - BLOCK + 1] > before[starts]
+        keys, checks, docs = keys[near], half(checks[near]), docs[near]
+        order, lead = _first_docs(keys, checks, docs)
+        own = order[np.unique(lead)]
+        # Equal neighbours compress well.
+        own = own[np.argsort(docs[own], kind="stable")]
+        return messages(texts.column("part")[0].as_py(), keys[own], parts, keys=keys[own].view(np.int64), checks=checks[own], docs=docs[own])
 
     return looked_up
 
 
-def _matched(earlier_only: bool):
-    """Settle all lookups of one partition; return each document's keys that others have too."""
-
-    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, docs_of, found_docs, found = [], [], [], []
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found_docs, pa.int64()), pa.array(found, pa.list_(KEY_TYPES[earlier_only][1]))], ["doc", "keys"])
-
-        for batch in batches:
-            known = batch.filter(batch.column("known"))
-            if len(known):
-                yield pa.RecordBatch.from_arrays([known.column("docs").flatten(), known.column("keys")], ["doc", "keys"])
-            asked = batch.filter(pa.compute.invert(batch.column("known")))
-            flat = {c: asked.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("docs", "counts", "keys", "checks", "anchors")}
-            docs_of.append(np.repeat(flat["docs"], flat["counts"]))
-            parts.append((flat["keys"], flat["checks"] if earlier_only else flat["anchors"].astype(bool)))
-        if not parts:
-            return
-        docs, keys, extra = np.concatenate(docs_of), *map(np.concatenate, zip(*parts))
-        order = np.lexsort((docs, extra, keys) if earlier_only else (docs, keys))
-        docs, keys, extra = docs[order], keys[order], extra[order]
-        lead = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-        if earlier_only:
-            lead[1:] |= extra[1:] != extra[:-1]
-        begin, group = np.flatnonzero(lead), np.cumsum(lead) - 1
-        if earlier_only:
-            shared = docs > docs[begin][group]
-        elif len(begin):
-            shared = (np.logical_or.reduceat(extra, begin) & (np.diff(np.append(begin, len(docs))) > 1))[group]
-        else:
-            shared = np.zeros(0, bool)
-        for doc, own in _grouped(docs[shared], keys[shared]):
-            found_docs.append(doc)
-            found.append(own)
-        yield out()
-
-    return matched
-
-
-def _settled(entries: DataFrame, targets: int, earlier_only: bool) -> DataFrame:
-    """``doc, keys`` with one row per document that shares any key."""
-    # What is known already needs no partition of its own and is spread evenly.
-    spread = F.pmod(F.xxhash64("docs"), F.lit(targets)).cast("int")
-    target = F.when(F.col("known"), spread).otherwise(F.col("target"))
-    dealt = entries.withColumn("target", target).repartitionById(targets, F.col("target"))
-    found = dealt.mapInArrow(_matched(earlier_only), f"doc bigint, keys array<{KEY_TYPES[earlier_only][0]}>")
-    return found.groupBy("doc").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-
-
-def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts, rows in _chunks(batches):
-        *_, words, first = hashed_words(texts)
-        starts, owner = _runs(first, WINDOW)
-        repeated = starts[_among(owner, run_hashes(words, WINDOW)[starts], rows, True)]
-        cover = np.bincount(repeated, minlength=len(words) + 1) - np.bincount(repeated + WINDOW, minlength=len(words) + 1)[:len(words) + 1]
-        stays = np.cumsum(cover)[:len(words)] == 0
-        kept = [b" ".join(itertools.compress(t.split(), stays[a:b].tolist())) for t, (a, b) in zip(texts, itertools.pairwise(first.tolist()))]
-        removed = np.diff(np.append(0, np.cumsum(~stays))[first])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r["doc"] for r in rows], pa.int64()), pa.array(np.diff(first)), pa.array(removed), pa.array([k.decode() for k in kept])],
-            ["doc", "n_words", "n_removed", "kept_text"],
-        )
+def _earlier(sent: pa.Table) -> pa.Table:
+    """The windows of each group of texts that a smaller document in another group has too."""
+    keys, docs, parts = flat(sent, "keys"), flat(sent, "docs"), senders(sent, "keys")
+    order, lead = _first_docs(keys, flat(sent, "checks"), docs)
+    again = order[docs[order] > docs[order][lead]]
+    return answers(parts[again], keys[again])
+
+
+def _kept(texts: pa.Table, earlier: pa.Table) -> pa.Table:
+    """What is left of each text of a group."""
+    words, first = _words(texts)
+    starts, keys, checks, docs = _windows(texts, words, first)
+    repeated = np.isin(keys.view(np.int64), flat(earlier, "keys"))
+    order, lead = _first_docs(keys, checks, docs)
+    repeated[order[docs[order] > docs[order][lead]]] = True
+    begins = starts[repeated]
+    cover = np.bincount(begins, minlength=len(words) + 1) - np.bincount(begins + WINDOW, minlength=len(words) + 1)
+    stays = np.cumsum(cover)[:len(words)] == 0
+    removed = np.diff(np.append(0, np.cumsum(~stays))[first])
+    contents = texts.column("text").to_pylist()
+    kept = [b" ".join(itertools.compress(t.split(), stays[a:b].tolist())).decode() for t, (a, b) in zip(contents, itertools.pairwise(first.tolist()))]
+    columns = [texts.column("doc"), pa.array(np.diff(first)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
+    return pa.table(columns, ["doc", "n_words", "n_removed", "kept_text"])
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_words, n_removed, kept_text`` for every document.
+    """``id, n_words, n_removed, kept_text`` for every row of ``docs``.
 
     A word goes if it lies in ``WINDOW`` consecutive words that also stand, in this order, in a
     document with a smaller id. Windows are judged on the input, not on what is left of it. Kept
     words are joined by one space. Words are parted by ASCII white space only; a null text has
     none. Rows with the same id are one document to each other, so ids should be unique; rows
-    with a null id are left out. ``docs`` is read twice, so it should be a stored table.
+    without an id lose nothing, and no other row loses what only they have.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hits = _settled(texts.mapInArrow(_anchors(targets), _entry_schema(False)), targets, False)
-    # Both joins deal out the texts alike, so Spark moves these once.
-    repeats = _settled(texts.join(hits, "doc").mapInArrow(_extended(targets), _entry_schema(True)), targets, True)
-    schema = "doc bigint, n_words bigint, n_removed bigint, kept_text string"
-    return texts.join(repeats, "doc", "left").mapInArrow(_kept, schema).withColumnRenamed("doc", id_col)
+    texts, parts = grouped_texts(docs, id_col, text_col)
+    # All steps deal out the texts alike, so Spark moves these once.
+    blocks = texts.groupBy("part").applyInArrow(_anchors(parts), "owner int, part int, keys array<int>, indexed array<boolean>")
+    hits = blocks.groupBy("owner").applyInArrow(_hit, "part int, keys array<int>")
+    windows = texts.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(
+        _extended(parts), "owner int, part int, keys array<bigint>, checks array<int>, docs array<bigint>"
+    )
+    earlier = windows.groupBy("owner").applyInArrow(_earlier, "part int, keys array<bigint>")
+    kept = texts.groupBy("part").cogroup(earlier.groupBy("part")).applyInArrow(_kept, KEPT)
+    words = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    nameless = docs.where(F.col(id_col).isNull()).select(
+        F.lit(None).cast("long"), F.size(words).cast("long"), F.lit(0).cast("long"), F.array_join(words, " ")
+    )
+    return kept.union(nameless).withColumnRenamed("doc", id_col)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

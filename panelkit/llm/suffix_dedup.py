@@ -19,8 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.text_groups import answers, flat, grouped_texts, half, in_order, messages, owned, pairwise, runs, senders, spread
-from panelkit.llm.word_hashes import chunks, mix
+from panelkit.llm.text_groups import answers, chunked, flat, grouped_texts, half, in_order, messages, owned, pairwise, runs, senders, spread
+from panelkit.llm.word_hashes import mix
 from panelkit.schema import table_path
 
 LENGTH = 100
@@ -92,25 +92,13 @@ def _keys(parts: int):
     """The keys of a group of texts, each once, for their owners."""
 
     def sent(texts: pa.Table) -> pa.Table:
-        found = [pieces(some)[0] for some in _chunked(texts.column("text"))]
+        found = [pieces(some)[0] for some in chunked(texts.column("text"))]
         keys = np.unique(np.concatenate(found))
         return messages(texts.column("part")[0].as_py(), keys, parts, keys=half(keys))
 
     return sent
 
 
-def _chunked(texts: pa.ChunkedArray) -> Iterator[list[bytes]]:
-    """Lists of about a megabyte of text."""
-    held, size = [], 0
-    for text in texts.to_pylist():
-        held.append(text)
-        size += len(text)
-        if size >= 1 << 20:
-            yield held
-            held, size = [], 0
-    yield held
-
-
 def _shared(sent: pa.Table) -> pa.Table:
     """For each group of texts, those of its keys that another one has too."""
     keys, parts = flat(sent, "keys"), senders(sent, "keys")
@@ -130,11 +118,9 @@ def _sent_pieces(parts: int):
     """
 
     def sent(texts: pa.Table, shared: pa.Table) -> pa.Table:
-        if not len(texts):
-            return pa.table({c: [] for c in ("bucket", "doc", "place", "part", "count", "text")}, _arrow(PIECE))
         texts = in_order(texts)
         docs, others, base, row, found = texts.column("doc").to_numpy(), np.unique(flat(shared, "keys")), 0, 0, []
-        for some in _chunked(texts.column("text")):
+        for some in chunked(texts.column("text")):
             keys, starts, counts = pieces(some)
             ends = np.cumsum([len(t) for t in some])
             found.append((keys, starts + base, counts, docs[row + np.searchsorted(ends, starts, "right")]))

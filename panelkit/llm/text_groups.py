@@ -9,6 +9,7 @@ groups and owners follow from the size of the texts, so no task grows with the w
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,18 @@ def in_order(texts: pa.Table) -> pa.Table:
     return texts.take(pc.sort_indices(texts, sort_keys=[("doc", "ascending"), ("text", "ascending")]))
 
 
+def chunked(texts: pa.ChunkedArray) -> Iterator[list[bytes]]:
+    """Lists of about a megabyte of text; at least one, which may be empty."""
+    held, size = [], 0
+    for text in texts.to_pylist():
+        held.append(text)
+        size += len(text)
+        if size >= 1 << 20:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def owned(keys: np.ndarray, parts: int) -> np.ndarray:
     """The part that settles each 64-bit key."""
     return ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)

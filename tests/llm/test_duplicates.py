@@ -6,9 +6,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
-from panelkit.llm import embedding_dedup, exact_dedup, graph, simhash, substring_dedup
+from panelkit.llm import embedding_dedup, exact_dedup, graph, simhash, substring_dedup, text_groups
 
 SCHEMA = "doc_id bigint, text string, kept string, component string"
 
@@ -95,7 +96,9 @@ def test_components_of_a_long_chain(spark):
     assert found == {n: 0 for n in range(1, 80)} | {91: 90}
 
 
-def test_passages_of_earlier_documents_go(spark):
+@pytest.mark.parametrize("group_bytes", [1 << 20, 3000])
+def test_passages_of_earlier_documents_go(spark, monkeypatch, tmp_path, group_bytes):
+    monkeypatch.setattr(text_groups, "GROUP_BYTES", group_bytes)
     texts = texts_with_copies()
     words = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode()) for t in texts]
     earlier, expected = set(), []
@@ -107,9 +110,19 @@ def test_passages_of_earlier_documents_go(spark):
     assert any(e[2] for e in expected)
     got = substring_dedup.without_repeats(documents(spark, texts)).collect()
     assert sorted(map(tuple, got)) == expected
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = [(*e[:3], hashlib.sha256(e[3].encode()).hexdigest()) for e in expected]
+    assert sorted(map(tuple, substring_dedup.document_repeats(spark, str(tmp_path)).collect())) == digests
     assert substring_dedup.without_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_of_rows_without_an_id_stay(spark):
+    text = " ".join(f"w{n}" for n in range(20))
+    rows = [(None, f" {text}\t"), (None, text), (3, text), (None, None)]
+    got = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == [(3, 20, 0, text), (None, 0, 0, ""), (None, 20, 0, text), (None, 20, 0, text)]
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
     rng = np.random.default_rng(4)
