@@ -47,14 +47,15 @@ def agreed(value: Column) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value))
 
 
-def _finite(value: Column) -> Column:
+def finite(value: Column) -> Column:
+    """The value unless it is NaN or infinite."""
     return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 
 def delivery_differences_of(text: DataFrame, number: DataFrame) -> DataFrame:
     """Months whose counts differ between a text and a number delivery, or that only one has."""
-    text = text.select(*KEY_COLUMNS, *[_finite(decimal_value(F.col(m))).alias(m) for m in MONTHS])
-    number = number.select(*KEY_COLUMNS, *[_finite(F.col(m)).alias(m) for m in MONTHS])
+    text = text.select(*KEY_COLUMNS, *[finite(decimal_value(F.col(m))).alias(m) for m in MONTHS])
+    number = number.select(*KEY_COLUMNS, *[finite(F.col(m)).alias(m) for m in MONTHS])
     both = text.withColumn("is_text", F.lit(True)).unionByName(number.withColumn("is_text", F.lit(False)))
     both = both.where(F.col("series").isNotNull() & F.col("year").isNotNull())
     covered = both.groupBy("geo").agg(F.min("is_text").alias("a"), F.max("is_text").alias("b")).where("a <> b")
@@ -72,11 +73,13 @@ def delivery_differences_of(text: DataFrame, number: DataFrame) -> DataFrame:
     return differing.withColumn("difference", F.col("number_count") - F.col("text_count"))
 
 
-def monthly_counts_of(panel: DataFrame, areas: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """``geo, series, year, counts``: the twelve agreed counts of each year, from uncleaned rows."""
+def monthly_counts_of(
+    panel: DataFrame, areas: DataFrame, scope: Scope = DEFAULT_SCOPE, by: tuple[str, ...] = ("geo", "series", "year")
+) -> DataFrame:
+    """``by, counts``: the twelve agreed counts of each year, from uncleaned rows."""
     rows = in_scope(panel, areas, scope).where(F.col("series").isNotNull())
     counts = F.array(*[agreed(decimal_value(F.col(m))) for m in MONTHS])
-    return rows.groupBy("geo", "series", "year").agg(counts.alias("counts"))
+    return rows.groupBy(*by).agg(counts.alias("counts"))
 
 
 def gap_filled_of(counts: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -111,7 +114,7 @@ def gap_filled_of(counts: DataFrame, first_year: int, last_year: int) -> DataFra
 
 
 def seasonally_adjusted_of(filled: DataFrame) -> DataFrame:
-    """Counts over the seasonal factor of their calendar month.
+    """``filled`` with the counts over the seasonal factor of their calendar month.
 
     The trend is a centred twelve-month average. A month's factor is the mean of count over trend,
     scaled so that the twelve factors of an area and series average 1.
@@ -120,7 +123,7 @@ def seasonally_adjusted_of(filled: DataFrame) -> DataFrame:
     in_order = history.orderBy("date")
     ends = F.lag("count", 6).over(in_order) + F.lead("count", 6).over(in_order)
     trend = (ends / 2 + F.sum("count").over(in_order.rowsBetween(-5, 5))) / 12
-    rows = filled.select("geo", "series", "date", "count", trend.alias("trend"))
+    rows = filled.withColumn("trend", trend)
     ratio = F.try_divide("count", F.nullif(F.col("trend"), F.lit(0.0)))
     rows = rows.withColumn("raw", F.avg(ratio).over(Window.partitionBy("geo", "series", F.month("date"))))
     mean = F.when(F.count("raw").over(history) == F.count(F.lit(1)).over(history), F.avg("raw").over(history))
@@ -237,7 +240,7 @@ def gap_filled_panel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
 
 
 def seasonally_adjusted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonally_adjusted_of(gap_filled_panel(spark, data_dir))
+    return seasonally_adjusted_of(gap_filled_panel(spark, data_dir).drop("status"))
 
 
 def area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

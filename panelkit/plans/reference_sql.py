@@ -854,3 +854,97 @@ AREA_FORECAST_SQL = _with(
     "LEFT JOIN levels l ON l.geo = s.geo AND l.series = s.series AND l.m = r.m "
     "LEFT JOIN next_counts n ON n.geo = s.geo AND n.series = s.series AND n.m = r.m)",
 )
+_EVERY_YEAR = [
+    _LOAD,
+    _AREAS,
+    _LEAF,
+    "history AS (SELECT * FROM load WHERE sa = 'U' AND naics_sector = 'TOTAL' AND series IS NOT NULL "
+    "AND geo IN (SELECT geo FROM leaf))",
+    f"history_cells AS ({_cells('history')})",
+    f"seen AS (SELECT * FROM (SELECT geo, series, year, month_num AS m, {_agreed('v')} AS v "
+    f"FROM (SELECT *, {_DECIMAL} AS v FROM history_cells) GROUP BY ALL) WHERE v IS NOT NULL)",
+]
+FORECAST_BACKTEST_SQL = _with(
+    [
+        *_EVERY_YEAR,
+        "complete AS (SELECT geo, series, year FROM seen GROUP BY ALL HAVING count(*) = 12)",
+        "tested AS (SELECT s.geo, s.series, s.year FROM (SELECT DISTINCT geo, series, year FROM seen) s "
+        "JOIN complete c ON c.geo = s.geo AND c.series = s.series AND c.year BETWEEN s.year - 4 AND s.year - 1 "
+        "GROUP BY ALL HAVING count(*) = 4)",
+        "base AS (SELECT t.geo, t.series, t.year, b.year AS base_year, b.m, b.v FROM tested t "
+        "JOIN seen b ON b.geo = t.geo AND b.series = t.series AND b.year BETWEEN t.year - 4 AND t.year - 1)",
+        # Every calendar month has the same four years, so one line through all months has their slope.
+        "slopes AS (SELECT geo, series, year, regr_slope(v, base_year) AS slope FROM base GROUP BY ALL)",
+        "months AS (SELECT geo, series, year, m, avg(v) AS mean, max_by(v, base_year) AS latest FROM base GROUP BY ALL)",
+        "errors AS (SELECT geo, series, unnest(['trend', 'last_year', 'average']) AS method, "
+        "unnest([mean + 2.5 * slope - v, latest - v, mean - v]) AS error "
+        "FROM months JOIN slopes USING (geo, series, year) JOIN seen USING (geo, series, year, m))",
+        "missed AS (SELECT geo, series, method, count(*) AS n_months, avg(error) AS mean_error, "
+        "avg(abs(error)) AS mean_abs_error FROM errors GROUP BY ALL)",
+    ],
+    "SELECT *, mean_abs_error <= min(mean_abs_error) OVER (PARTITION BY geo, series) + 0.000001 AS is_best FROM missed",
+)
+GROWTH_DECOMPOSITION_SQL = _with(
+    [
+        _LOAD,
+        _AREAS,
+        _LEAF,
+        f"scoped AS ({_scope('load', sector=False)})",
+        f"cells AS ({_cells('scoped')})",
+        f"counts AS (SELECT geo, upper(naics_sector) AS sector, series, year, month_num AS m, {_agreed('v')} AS v "
+        f"FROM (SELECT *, {_DECIMAL} AS v FROM cells WHERE series IS NOT NULL AND upper(naics_sector) <> 'TOTAL') GROUP BY ALL)",
+        "pairs AS (SELECT x.geo, x.sector, x.series, y.year, x.v AS a, y.v AS b FROM counts x JOIN counts y ON y.geo = x.geo "
+        "AND y.sector = x.sector AND y.series = x.series AND y.year = x.year + 1 AND y.m = x.m WHERE a IS NOT NULL AND b IS NOT NULL)",
+        "nation AS (SELECT series, year, sum(b) / nullif(sum(a), 0) AS n FROM pairs GROUP BY ALL)",
+        "sectors AS (SELECT series, year, sector, sum(b) / nullif(sum(a), 0) AS own FROM pairs GROUP BY ALL)",
+    ],
+    "SELECT geo, series, year, sum(a) AS previous_total, sum(b) AS total, sum(a) * any_value(n - 1) AS national_part, "
+    "sum(a * (coalesce(own, n) - n)) AS industry_part, CASE WHEN any_value(n) IS NOT NULL THEN sum(b - a * coalesce(own, n)) END "
+    "AS local_part FROM pairs JOIN nation USING (series, year) JOIN sectors USING (series, year, sector) GROUP BY geo, series, year",
+)
+_ADJUSTED = [*_FILLED, "adjusted AS (" + SEASONALLY_ADJUSTED_PANEL_SQL + ")"]
+UNUSUAL_COUNTS_SQL = _with(
+    [
+        *_ADJUSTED,
+        "ratios AS (SELECT a.*, adjusted / trend AS ratio FROM adjusted a JOIN filled f USING (geo, series, date) "
+        "WHERE trend > 0 AND adjusted IS NOT NULL AND status = 'observed')",
+        "fences AS (SELECT geo, series, quantile_cont(ratio, 0.25) AS q1, quantile_cont(ratio, 0.75) AS q3 FROM ratios GROUP BY ALL)",
+    ],
+    "SELECT geo, series, date, count, trend * seasonal_factor AS expected, ratio, CASE WHEN ratio < q1 THEN 'low' ELSE 'high' END "
+    "AS side FROM ratios JOIN fences USING (geo, series) "
+    "WHERE ratio < q1 - 1.5 * (q3 - q1) - 0.000001 OR ratio > q3 + 1.5 * (q3 - q1) + 0.000001",
+)
+DOWNTURN_SPELLS_SQL = _with(
+    [
+        *_ADJUSTED,
+        "moves AS (SELECT geo, series, date, trend, lag(trend) OVER w AS before, row_number() OVER w AS n FROM adjusted "
+        "WINDOW w AS (PARTITION BY geo, series ORDER BY date))",
+        "falls AS (SELECT *, n - row_number() OVER (PARTITION BY geo, series ORDER BY date) AS run FROM moves "
+        "WHERE trend < before - 0.000001)",
+        "spells AS (SELECT geo, series, min(date) AS first_date, max(date) AS last_date, count(*) AS n_months, "
+        "arg_min(before, date) AS start_level, arg_max(trend, date) AS end_level FROM falls GROUP BY geo, series, run HAVING count(*) >= 3)",
+    ],
+    "SELECT s.*, 100 * (end_level - start_level) / nullif(start_level, 0) AS change_pct, (SELECT count(DISTINCT o.geo) FROM spells o "
+    "WHERE o.series = s.series AND o.geo <> s.geo AND o.first_date <= s.last_date AND o.last_date >= s.first_date) AS n_other_areas "
+    "FROM spells s",
+)
+PANEL_UPDATE_SQL = _with(
+    [
+        _LOAD,
+        _LOAD_NUM,
+        f"text_cells AS ({_cells('load')})",
+        f"number_cells AS ({_cells('load_num')})",
+        f"stored AS (SELECT {_KEYS}, month, {_agreed('v')} AS previous_count FROM (SELECT *, {_DECIMAL} AS v FROM text_cells) GROUP BY ALL)",
+        f"later AS (SELECT {_KEYS}, month, {_agreed('v')} AS latest FROM (SELECT *, CASE WHEN NOT isnan(cell) AND NOT isinf(cell) "
+        "THEN cell END AS v FROM number_cells) GROUP BY ALL)",
+        f"joined AS (SELECT * FROM (SELECT * FROM stored WHERE previous_count IS NOT NULL) FULL JOIN "
+        f"(SELECT * FROM later WHERE latest IS NOT NULL) USING ({_KEYS}, month) WHERE series IS NOT NULL AND year IS NOT NULL)",
+    ],
+    f"SELECT {_KEYS}, month, coalesce(latest, previous_count) AS count, previous_count, CASE WHEN latest IS NULL THEN 'kept' "
+    "WHEN previous_count IS NULL THEN 'added' WHEN latest = previous_count THEN 'confirmed' ELSE 'revised' END AS status FROM joined",
+)
+PANEL_REVISIONS_SQL = _with(
+    [_LOAD, f"cells AS ({_cells('load')})", f"numbers AS (SELECT *, {_DECIMAL} AS v FROM cells WHERE series IS NOT NULL AND year IS NOT NULL)"],
+    f"SELECT {_KEYS}, month, count(DISTINCT v) AS n_values, min(v) AS lowest, max(v) AS highest FROM numbers "
+    "GROUP BY ALL HAVING count(DISTINCT v) > 1",
+)

@@ -19,6 +19,7 @@ SAME_TYPES = {
     "bigint": "BIGINT",
     "double": "DOUBLE",
     "date": "DATE",
+    "boolean": "BOOLEAN",
 }
 
 
