@@ -86,7 +86,8 @@ def area_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of counts across areas for every series, year and month."""
-    return area_spread(long_panel(spark, data_dir), ["series", "year", "month"])
+    long = long_panel(spark, data_dir).select("geo", "series", "year", "month", "count")
+    return area_spread(materialize(long), ["series", "year", "month"])
 
 
 def approx_series_area_stats(

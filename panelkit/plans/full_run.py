@@ -121,13 +121,27 @@ def csv_analysis_report(
 ) -> DataFrame:
     """Run the whole analysis on a CSV delivery for the listed areas and return all its figures.
 
-    Each run keeps its tables, results and export in a new folder below ``output_path`` (or one
-    from :func:`panelkit.plans.panels.export_folder`). Earlier runs stay as they are.
+    The tables, results and export go to a new folder in ``output_path`` (or one from
+    :func:`panelkit.plans.panels.export_folder`). A run that succeeds takes the place of earlier ones
+    for :func:`latest_run`; their files stay.
     """
-    root = f"{output_path.rstrip('/')}/run-{uuid.uuid4().hex}" if output_path else export_folder(spark, "csv_analysis")
-    store_csv_delivery(spark, csv_path, area_codes, f"{root}/tables")
-    full_analysis_run(spark, f"{root}/tables", f"{root}/results")
-    return reduce(
-        DataFrame.unionByName,
-        [figures_of(name, spark.read.parquet(f"{root}/results/{name}"), keys) for name, keys in RESULT_KEYS.items()],
-    )
+    base = (output_path or export_folder(spark, "csv_analysis")).rstrip("/")
+    run = f"run-{uuid.uuid4().hex}"
+    store_csv_delivery(spark, csv_path, area_codes, f"{base}/{run}/tables")
+    full_analysis_run(spark, f"{base}/{run}/tables", f"{base}/{run}/results")
+    finished = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished"))
+    finished.write.mode("append").parquet(f"{base}/runs")
+    return report_of(spark, latest_run(spark, base))
+
+
+def latest_run(spark: SparkSession, output_path: str) -> str:
+    """The folder with the newest complete results below ``output_path``: one table for each analysis."""
+    base = output_path.rstrip("/")
+    newest = spark.read.parquet(f"{base}/runs").agg(F.max_by("run", "finished")).first()[0]
+    return f"{base}/{newest}/results"
+
+
+def report_of(spark: SparkSession, results_path: str) -> DataFrame:
+    """All figures of a run as one table."""
+    figures = [figures_of(name, spark.read.parquet(f"{results_path}/{name}"), keys) for name, keys in RESULT_KEYS.items()]
+    return reduce(DataFrame.unionByName, figures)

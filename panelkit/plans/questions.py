@@ -15,7 +15,7 @@ from panelkit.operators.describe import area_spread, monthly_spread, national_to
 from panelkit.operators.rank import rank_ascending, top_k
 from panelkit.plans.panels import long_panel
 from panelkit.schema import APPLICATIONS, EMPLOYER_FORMATIONS, HIGH_PROPENSITY
-
+from panelkit.session import materialize
 
 
 def of_series(long: DataFrame, series: str) -> DataFrame:
@@ -115,11 +115,12 @@ def annual_formations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applications_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return area_stats_of(long_panel(spark, data_dir), APPLICATIONS)
+    # Cleaned once: quartiles, moments and the number of areas each read the rows.
+    return area_stats_of(materialize(of_series(long_panel(spark, data_dir), APPLICATIONS)), APPLICATIONS)
 
 
 def formations_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return area_stats_of(long_panel(spark, data_dir), EMPLOYER_FORMATIONS)
+    return area_stats_of(materialize(of_series(long_panel(spark, data_dir), EMPLOYER_FORMATIONS)), EMPLOYER_FORMATIONS)
 
 
 def applications_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:

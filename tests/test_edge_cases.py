@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelkit.operators.change import annual_change, monthly_change, monthly_trend, trailing_total
@@ -84,11 +85,12 @@ def test_export_truncates_and_tags_status(spark, edge_panel):
     assert [r[0] for r in sbf.collect()] == ["formation"]
 
 
-def test_export_round_trip_and_overwrite(spark, edge_panel, scratch):
+def test_export_round_trip_removes_nothing(spark, edge_panel, scratch):
     out = consolidated(long_from_text(clean_text_panel(edge_panel, areas(spark))))
     path = os.path.join(scratch, "new", "export")
-    write_csv(out.limit(3), path)
     write_csv(out, path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_csv(out.limit(3), path)
     back = read_export(spark, path)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in out.schema]
     assert sorted(back.collect()) == sorted(out.collect())

@@ -2,10 +2,11 @@
 
 import os
 
-from panelkit.plans import comparisons, panels, questions
+from panelkit.plans import comparisons, full_run, panels, questions
 from panelkit.plans.full_run import full_analysis_run
 from panelkit.sources.export import read_export
 from tests.compare import normalized
+from tests.helpers import row, text_panel
 
 
 def test_stored_tables_equal_standalone_queries(spark, data_root, scratch):
@@ -34,3 +35,13 @@ def test_stored_tables_equal_standalone_queries(spark, data_root, scratch):
     assert steps["consolidated_export"] == written.count() == steps["long_panel"]
     assert sorted(written.collect()) == sorted(expected.collect())
     assert len(steps) == 25
+
+
+def test_a_later_report_takes_the_place_of_the_first(spark, scratch):
+    for n, count in enumerate(("10", "20")):
+        rows = [row(s, g, y, count) for s in ("BA_BA", "BF_SBF8Q") for g in ("CA", "TX") for y in (2021, 2022)]
+        text_panel(spark, rows).write.option("header", True).csv(f"{scratch}/in{n}")
+        full_run.csv_analysis_report(spark, f"{scratch}/in{n}", ["CA", "TX"], f"{scratch}/out")
+    report = full_run.report_of(spark, full_run.latest_run(spark, f"{scratch}/out"))
+    totals = {r.row_key: r.value for r in report.where("result = 'annual_applications'").collect()}
+    assert totals == {"2021": 480, "2022": 480}
