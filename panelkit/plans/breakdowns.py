@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
 from panelkit.functions.cells import decimal_value
 from panelkit.operators.change import annual_change, monthly_change, monthly_trend, trailing_total
-from panelkit.operators.clean import scope_predicate
+from panelkit.operators.clean import clean_text_panel, scope_predicate
 from panelkit.operators.describe import (
     QUARTILES,
     area_spread,
@@ -19,7 +21,7 @@ from panelkit.operators.describe import (
 )
 from panelkit.operators.quantiles import ranked
 from panelkit.operators.rank import top_k_per_group
-from panelkit.operators.reshape import months_as_rows
+from panelkit.operators.reshape import long_from_text, months_as_rows
 from panelkit.plans.panels import long_panel
 from panelkit.schema import (
     ADJUSTED,
@@ -178,6 +180,27 @@ def region_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def panel_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of each series by sector, region and year, with all subtotals.
+
+    A null sector, region or year stands for all of them; ``n_levels`` says how many of the three a row
+    tells apart. The all-industry rows, which repeat the sectors, are left out, as are
+    areas without a region. Subtotals are formed from the finest totals, which are few.
+    """
+    tables = PanelTables(spark, data_dir)
+    panel = tables.text_panel().withColumn("naics_sector", F.upper("naics_sector")).where("naics_sector <> 'TOTAL'")
+    long = long_from_text(clean_text_panel(panel, tables.areas(), DEFAULT_SCOPE.with_all_sectors()))
+    regions = tables.areas().where(F.col("parent_geo").isNotNull()).select("geo", F.col("parent_geo").alias("region"))
+    finest = long.groupBy("geo", "naics_sector", "series", "year").agg(F.sum("count").alias("total"))
+    finest = finest.join(regions, "geo").groupBy("naics_sector", "region", "series", "year").agg(F.sum("total").alias("total"))
+    parts = ["naics_sector", "region", "year"]
+    sets = [["series", *some] for n in range(len(parts) + 1) for some in itertools.combinations(parts, n)]
+    levels = sum(1 - F.grouping(c).cast("int") for c in parts)
+    return finest.groupingSets([[F.col(c) for c in some] for some in sets], "series", *parts).agg(
+        F.sum("total").alias("total"), levels.cast("long").alias("n_levels")
+    )
+
+
 def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last month per area and series, months covered and months missing between."""
     months = long_panel(spark, data_dir).select("geo", "series", "date").distinct()

@@ -948,3 +948,18 @@ PANEL_REVISIONS_SQL = _with(
     f"SELECT {_KEYS}, month, count(DISTINCT v) AS n_values, min(v) AS lowest, max(v) AS highest FROM numbers "
     "GROUP BY ALL HAVING count(DISTINCT v) > 1",
 )
+PANEL_SUBTOTALS_SQL = _with(
+    [
+        _LOAD,
+        _AREAS,
+        _LEAF,
+        f"sector_rows AS (SELECT DISTINCT * REPLACE (upper(naics_sector) AS naics_sector) FROM ({_scope('load', sector=False)}) "
+        "WHERE upper(naics_sector) <> 'TOTAL')",
+        f"sector_clean AS (SELECT * FROM sector_rows WHERE {_PRESENT} AND NOT ({_TEXT_SPECIAL}))",
+        f"sector_cells AS ({_cells('sector_clean')})",
+        f"readable AS (SELECT *, {_DECIMAL} AS v FROM sector_cells)",
+    ],
+    "SELECT series, naics_sector, parent_geo AS region, year, sum(v) AS total, "
+    "3 - grouping(naics_sector) - grouping(parent_geo) - grouping(year) AS n_levels "
+    "FROM readable JOIN areas USING (geo) WHERE v IS NOT NULL AND parent_geo IS NOT NULL GROUP BY series, CUBE (naics_sector, parent_geo, year)",
+)

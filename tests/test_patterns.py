@@ -1,4 +1,4 @@
-"""Shifts, declines, odd months, alike areas, growth and forecast errors."""
+"""Shifts, declines, odd months, alike areas, growth, lags, forecasts and bootstrap samples."""
 
 import os
 from itertools import pairwise
@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.plans import histories, outlook, patterns
+from panelkit.plans import breakdowns, comparisons, histories, outlook, patterns
 from panelkit.plans import reference_sql as r
 from panelkit.sources.panel import normalize_text_panel
 from tests.compare import assert_same_rows
@@ -17,6 +17,7 @@ QUERIES = {
     "downturn_spells": (patterns.downturn_spells, r.DOWNTURN_SPELLS_SQL),
     "unusual_counts": (patterns.unusual_counts, r.UNUSUAL_COUNTS_SQL),
     "growth_decomposition": (outlook.growth_decomposition, r.GROWTH_DECOMPOSITION_SQL),
+    "panel_subtotals": (breakdowns.panel_subtotals, r.PANEL_SUBTOTALS_SQL),
     "forecast_backtest": (outlook.forecast_backtest, r.FORECAST_BACKTEST_SQL),
 }
 
@@ -97,3 +98,62 @@ def test_few_patterns_are_groups_of_their_own(spark):
     got = {m.geo: m.area_group for m in patterns.similar_areas_of(table).collect()}
     assert got["a"] == got["b"] and got["c"] == got["d"] and len({got[g] for g in "ace"}) == 3
     assert patterns.similar_areas_of(table.limit(0)).collect() == []
+
+
+def test_formations_follow_applications(spark, data_root):
+    adjusted = histories.seasonally_adjusted_panel(spark, os.path.join(data_root, "sf0.001"))
+    values = {}
+    for m in adjusted.where("series IN ('BA_BA', 'BF_SBF8Q')").orderBy("date").collect():
+        values.setdefault((m.geo, m.series), []).append(m.adjusted)
+    got = outlook.application_formation_lags_of(adjusted).collect()
+    both = {geo for geo, series in values if series == "BF_SBF8Q" and (geo, "BA_BA") in values and None not in values[geo, series]}
+    assert {m.geo for m in got} == both and len(got) == 13 * len(both)
+    for m in got:
+        x, y = values[m.geo, "BA_BA"], values[m.geo, "BF_SBF8Q"]
+        assert m.n_months == 48 - m.lag
+        assert m.correlation == pytest.approx(np.corrcoef(x[: 48 - m.lag], y[m.lag:])[0, 1], abs=1e-9)
+    for geo in both:
+        own = [m for m in got if m.geo == geo]
+        assert [m for m in own if m.is_best] == [max(own, key=lambda m: m.correlation)]
+
+
+def test_reconciled_forecasts_are_least_squares(spark):
+    lookup = [("a", "state", "W"), ("b", "state", "W"), ("c", "state", "W"), ("d", "district", "S"), ("e", "state", "S"), ("f", "state", "N"),
+              ("W", "region", "U"), ("S", "region", "U"), ("N", "region", "U"), ("U", "nation", None), ("z", "state", None)]
+    areas = spark.createDataFrame(lookup, "geo string, area_type string, parent_geo string")
+    given = dict(zip("abcdefzWSU", map(float, [3, 5, 8, 2, 9, 4, 1, 20, 10, 50])))
+    rows = [("s", "2025-01-01", geo, f) for geo, f in given.items()] + [("s", "2025-01-01", "N", None)]
+    rows += [("t", "2025-01-01", "a", 1.0), ("t", "2025-01-01", "W", 3.0)]
+    forecasts = spark.createDataFrame(rows, "series string, date string, geo string, forecast double")
+    got = {(m.series, m.geo): m.reconciled for m in outlook.reconciled_of(forecasts, areas).collect()}
+    sums = {**{g: [g] for g in "abcdefz"}, "W": ["a", "b", "c"], "S": ["d", "e"], "U": list("abcdefz")}
+    design = np.array([[leaf in sums[g] for leaf in "abcdefz"] for g in given], float)
+    best = np.linalg.lstsq(design, np.array(list(given.values())), rcond=None)[0]
+    expected = dict(zip((("s", g) for g in given), design @ best)) | {("s", "N"): best[5], ("t", "a"): 2.0, ("t", "W"): 2.0}
+    assert got == pytest.approx(expected)
+
+
+def test_reconciled_forecast_adds_up(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    got = {(m.series, m.date, m.geo): m.reconciled for m in outlook.reconciled_forecast(spark, data_dir).collect()}
+    kinds = {a.geo.strip(): a.area_type for a in spark.read.parquet(f"{data_dir}/area_codes.parquet").collect()}
+    sums = {}
+    for (series, date, geo), value in got.items():
+        if kinds[geo] in ("state", "district"):
+            sums[series, date] = sums.get((series, date), 0) + value
+    national = {key: got[*key, "US"] for key in sums if (*key, "US") in got}
+    assert national and national == pytest.approx({key: sums[key] for key in national})
+
+
+def test_bootstrap_is_repeatable_and_near_theory(spark):
+    rng = np.random.default_rng(5)
+    values = [*rng.normal(50, 5, 80), *rng.normal(30, 9, 60)]
+    rows = [(f"g{n}", "High_BA" if n < 80 else "Lower_BA", float(v)) for n, v in enumerate(values)] + [("none", "High_BA", None)]
+    table = spark.createDataFrame(rows, "geo string, group string, mean_monthly_form double")
+    one = comparisons.group_mean_bootstrap_of(table).first()
+    assert comparisons.group_mean_bootstrap_of(table.repartition(7)).first() == pytest.approx(one)
+    error = np.hypot(np.std(values[:80]) / 80**0.5, np.std(values[80:]) / 60**0.5)
+    assert one.difference == pytest.approx(np.mean(values[:80]) - np.mean(values[80:]))
+    assert one.std_error == pytest.approx(error, rel=0.15) and one.n_samples == comparisons.BOOTSTRAP_SAMPLES
+    assert (one.ci_high - one.ci_low) / 2 == pytest.approx(1.96 * error, rel=0.15)
+    assert comparisons.group_mean_bootstrap_of(table.limit(0)).first().difference is None
