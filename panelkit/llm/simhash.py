@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.graph import connected_components, merge_roots
 from panelkit.llm.storage import cut_lineage
+from panelkit.llm.tiles import block_pairs, tile_blocks
 from panelkit.schema import table_path
 
 SHINGLE_WORDS = 3
@@ -30,6 +31,8 @@ QUARTERS = 4
 TILE_BASE = 32
 # Fingerprints compared at once; the match matrix of a step has ROWS x COLUMNS entries.
 ROWS, COLUMNS = 1024, 4096
+# Fingerprints in a block, on average. A tile with more is compared in pairs of blocks.
+BLOCK_ROWS = 1 << 16
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -71,12 +74,12 @@ def _tile_steps(radius: int) -> list[int]:
     return [sum(s * TILE_BASE**k for k, s in enumerate(step)) for step in near]
 
 
-def _tile_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One frame per tile from frames sorted by tile."""
+def _pair_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One frame per pair of blocks from frames sorted by pair."""
     held = None
     for frame in frames:
         held = frame if held is None else pd.concat([held, frame], ignore_index=True)
-        ends = np.flatnonzero(np.diff(held.tile.to_numpy())) + 1
+        ends = np.flatnonzero(np.diff(held.pair.to_numpy())) + 1
         for start, stop in itertools.pairwise([0, *ends]):
             yield held.iloc[start:stop]
         held = held.iloc[ends[-1]:] if len(ends) else held
@@ -84,23 +87,24 @@ def _tile_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
-def _tile_links(radius: int):
+def _pair_links(radius: int):
     def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tile in _tile_groups(frames):
-            home = np.flatnonzero(tile.home.to_numpy())
-            if not len(home) or len(tile) < 2:
+        for pair in _pair_groups(frames):
+            if len(pair) < 2:
                 continue
-            prints = tile.print.to_numpy().view(np.uint64)
-            root = np.arange(len(tile))
-            for i in range(0, len(home), ROWS):
-                rows = home[i:i + ROWS]
-                for j in range(0, len(tile), COLUMNS):
-                    apart = np.bitwise_count(prints[rows, None] ^ prints[None, j:j + COLUMNS])
-                    a, b = np.nonzero(apart <= radius)
-                    root = merge_roots(root, rows[a], b + j)
-            moved = np.flatnonzero(root != np.arange(len(tile)))
+            first, second = pair["first"].to_numpy(), pair["second"].to_numpy()
+            first, second = np.flatnonzero(first), np.flatnonzero(second)
+            prints = pair.print.to_numpy().view(np.uint64)
+            root = np.arange(len(pair))
+            for i in range(0, len(first), ROWS):
+                rows = first[i:i + ROWS]
+                for j in range(0, len(second), COLUMNS):
+                    columns = second[j:j + COLUMNS]
+                    a, b = np.nonzero(np.bitwise_count(prints[rows, None] ^ prints[None, columns]) <= radius)
+                    root = merge_roots(root, rows[a], columns[b])
+            moved = np.flatnonzero(root != np.arange(len(pair)))
             if len(moved):
-                node = tile.node.to_numpy()
+                node = pair.node.to_numpy()
                 yield pd.DataFrame({"node": node[moved], "other": node[root[moved]]})
 
     return linked
@@ -111,26 +115,34 @@ def near_duplicates(prints: DataFrame, id_col: str, print_col: str, radius: int
 
     ``prints`` has one row per document and is read twice, so it should be a stored table. Two
     fingerprints are linked if they differ in at most ``radius`` bits; documents with the same
-    fingerprint are one node from the start, so groups of copies cost nothing. Tiles hand on a
-    spanning forest, not their pairs. Rows with a null id take no part; an empty table gives an
+    fingerprint are one node from the start, so groups of copies cost nothing. A crowded tile is
+    divided into blocks of a fixed size; pairs of blocks hand on a spanning forest, not their pairs. Rows with a null id take no part; an empty table gives an
     empty result.
     """
-    nodes = prints.groupBy(F.col(print_col).alias("print")).agg(F.min(id_col).alias("node"))
-    nodes = cut_lineage(nodes.where("node IS NOT NULL"))
     mask = (1 << 64 // QUARTERS) - 1
     counts = [
         F.bit_count(F.shiftrightunsigned("print", k * 64 // QUARTERS).bitwiseAND(F.lit(mask)))
         for k in range(QUARTERS)
     ]
-    tile = sum((c + F.lit(radius)) * F.lit(TILE_BASE**k) for k, c in enumerate(counts))
-    steps = F.explode(F.array(*map(F.lit, _tile_steps(radius)))).alias("step")
-    tiles = (
-        nodes.select("node", "print", tile.alias("own"), steps)
-        .select("node", "print", (F.col("own") + F.col("step")).alias("tile"), (F.col("step") == 0).alias("home"))
-        .repartition("tile")
-        .sortWithinPartitions("tile")
+    own = sum((c + F.lit(radius)) * F.lit(TILE_BASE**k) for k, c in enumerate(counts))
+    nodes = prints.groupBy(F.col(print_col).alias("print")).agg(F.min(id_col).alias("node"))
+    nodes = cut_lineage(nodes.where("node IS NOT NULL").withColumn("own", own))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        near = rows.withColumn("step", F.explode(F.array(*map(F.lit, _tile_steps(radius)))))
+        return near.withColumns({"tile": F.col("own") + F.col("step"), "home": F.col("step") == 0}).drop("own", "step")
+
+    # Four counts of 0 to 16 give at most 83,521 tiles, so this table has a fixed bound.
+    blocks = F.broadcast(tile_blocks(placed(nodes.groupBy("own").agg(F.count("*").alias("rows"))), BLOCK_ROWS))
+    pairs = block_pairs(placed(nodes), blocks, "node").select(
+        "node",
+        "print",
+        F.xxhash64("tile", "low", "high").alias("pair"),
+        (F.col("block") == F.col("low")).alias("first"),
+        (F.col("block") == F.col("high")).alias("second"),
     )
-    links = tiles.mapInPandas(_tile_links(radius), "node bigint, other bigint")
+    pairs = pairs.repartition("pair").sortWithinPartitions("pair")
+    links = pairs.mapInPandas(_pair_links(radius), "node bigint, other bigint")
     found = connected_components(links, "node", "other")
     return nodes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
 

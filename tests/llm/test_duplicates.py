@@ -75,9 +75,13 @@ def test_near_duplicates(spark):
     assert [tuple(r) for r in got] == [(n, f"{p:016x}", root[n]) for n, p in enumerate(prints)]
 
 
-def test_fingerprint_tiles_miss_nothing(spark):
+@pytest.mark.parametrize("block_rows", [simhash.BLOCK_ROWS, 7])
+def test_fingerprint_tiles_miss_nothing(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(simhash, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(5)
     prints = list(map(int, rng.integers(0, 1 << 63, 150)))
+    # One crowded tile: a single bit in each quarter.
+    prints += sorted({sum(1 << int(b) + 16 * k for k, b in enumerate(rng.integers(0, 16, 4))) for _ in range(120)})
     for p in prints[:100]:
         bits = rng.choice(64, int(rng.integers(1, 4)), replace=False)
         prints.append(p ^ sum(1 << int(b) for b in bits))
