@@ -3,6 +3,10 @@
 Vectors are scaled to length one and rounded to whole numbers from -127 to 127. What rounding
 took from a vector bounds how far any product with it can be off. Pairs whose rounded product plus
 that bound stays below the threshold are out; all others are computed again in double precision.
+
+Vectors first gather around pivots, some of the vectors themselves. Between two pivots lies the plane of
+points equally far from both. A vector farther from it than linked vectors can be from each
+other has no link on the other side, so it isn't sent there. On clustered data few vectors are.
 """
 
 from __future__ import annotations
@@ -14,14 +18,17 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.graph import connected_components, merge_roots
 from panelkit.llm.storage import cut_lineage
+from panelkit.llm.tiles import block_pairs, tile_blocks
 from panelkit.schema import table_path
 
 THRESHOLD = 0.95
-# Distinct vectors on each side of a tile, and the rows of it that are multiplied at once.
+# Distinct vectors on each side of a pair of blocks, and the rows of it that are multiplied at once.
 TILE_ROWS = 8192
 STEP_ROWS = 512
 # Pairs recomputed at once.
 EXACT_PAIRS = 1 << 16
+# There is a pivot for every ``TILE_ROWS`` vectors, up to this number, which every task is sent.
+MOST_PIVOTS = 1024
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,6 +65,33 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def cells(vectors: np.ndarray, pivots: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """For each unit vector the number of its nearest pivot, then those of all earlier pivots
+    around which a vector with a cosine of ``threshold`` or more to it can be."""
+    reach = np.sqrt(max(0.0, 2 - 2 * threshold))
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))
+    found = []
+    for at in range(0, len(vectors), STEP_ROWS):
+        cosine = vectors[at:at + STEP_ROWS] @ pivots.T
+        nearest = cosine.argmax(axis=1)
+        behind = cosine.max(axis=1)[:, None] - cosine
+        visited = (behind <= reach * apart[nearest] + 1e-6) & (np.arange(len(pivots)) < nearest[:, None])
+        found += [np.append(n, np.flatnonzero(v)) for n, v in zip(nearest, visited)]
+    return found
+
+
+def _cells(vector: Column, pivots: dict[int, np.ndarray], threshold: float) -> Column:
+    @F.pandas_udf("array<int>")
+    def gathered(vectors: pd.Series) -> pd.Series:
+        found = pd.Series([np.zeros(1, int)] * len(vectors), vectors.index)
+        for length, rows in vectors.groupby(vectors.map(len)):
+            if length in pivots:
+                found[rows.index] = pd.Series(cells(_unit(rows), pivots[length], threshold), rows.index)
+        return found
+
+    return gathered(vector)
+
+
 def _tile(threshold: float):
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
@@ -93,18 +127,23 @@ def similar_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     reachable, and the vector with that id is kept. Vectors that are null, empty or zero, or hold
     a null or non-finite component, link with nothing, nor do vectors of different lengths.
 
-    Equal vectors are one node with a number of copies, so copies cost nothing. Each pair of
-    blocks of distinct vectors is one task of a fixed size, which hands on a spanning forest and
-    link counts, never its pairs. Ids must be unique and not null. An empty table stays empty.
+    Equal vectors are one node with a number of copies, so copies cost nothing. The vectors around a
+    pivot meet each other and their visitors in pairs of blocks of a fixed size, each of which hands
+    on a spanning forest and link counts, never its pairs. Ids must be unique and not null. An empty table stays empty.
     """
     vector = F.transform(vector_col, lambda x: x.cast("double") + F.lit(0.0))
     table = rows.select(F.col(id_col).alias("id"), vector.alias("vector"))
     nodes = table.where(_usable(F.col("vector"))).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     nodes = cut_lineage(nodes)
-    blocks = max(1, -(-nodes.count() // TILE_ROWS))
-    block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")
-    tiles = nodes.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    grouped = tiles.groupBy(F.size("vector").alias("length"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    wanted = min(MOST_PIVOTS, -(-nodes.count() // TILE_ROWS))
+    chosen = pd.Series([r.vector for r in nodes.orderBy(F.xxhash64("node")).limit(wanted).select("vector").collect()], dtype=object)
+    pivots = {length: _unit(some) for length, some in chosen.groupby(chosen.map(len))}
+    located = cut_lineage(nodes.withColumn("cells", _cells(F.col("vector"), pivots, threshold)))
+    placed = located.select("node", "copies", "vector", F.posexplode("cells").alias("place", "cell"))
+    tile = F.struct(F.size("vector").alias("length"), "cell")
+    placed = placed.select("node", "copies", "vector", tile.alias("tile"), (F.col("place") == 0).alias("home"))
+    blocks = tile_blocks(placed.groupBy("tile", "home").agg(F.count("*").alias("rows")), TILE_ROWS)
+    grouped = block_pairs(placed, blocks, "node").groupBy("tile", "low", "high")
     links = cut_lineage(grouped.applyInPandas(_tile(threshold), "node bigint, other bigint, links bigint"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(links, "node", "other")

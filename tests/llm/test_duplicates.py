@@ -143,3 +143,15 @@ def test_similar_vectors(spark, monkeypatch):
     table = spark.createDataFrame([(n, v, "clash") for n, v in enumerate(vectors + odd)], "vec_id bigint, embedding array<double>, kept string")
     assert sorted(map(tuple, embedding_dedup.similar_vectors(table).collect())) == expected
     assert embedding_dedup.similar_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_visit_the_pivots_of_all_their_links():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(12, 24))
+    vectors = np.repeat(centres, 40, axis=0) + rng.normal(size=(480, 24)) * 0.35
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = embedding_dedup.cells(vectors, vectors[::20], 0.95)
+    linked = [(a, b) for a, b in np.argwhere(vectors @ vectors.T >= 0.95) if found[a][0] < found[b][0]]
+    assert linked and all(found[a][0] in found[b] for a, b in linked)
+    # Without the test of planes a vector would visit half of the 24 pivots.
+    assert sum(map(len, found)) / len(found) - 1 < 4
