@@ -3,7 +3,7 @@
 Texts are cut into windows of ``WINDOW`` bytes. Filters of several widths slide over each window,
 the strongest response of each filter is kept, and a softmax layer turns these into language
 probabilities; a text's probabilities are the mean over all of its windows. The network is
-trained with numpy on one window from each of a bounded number of labelled texts.
+trained with numpy on all windows of a bounded number of labelled texts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.llm.sampling import candidates, hashed
 from panelkit.schema import table_path
 
 WINDOW = 256
@@ -71,8 +72,8 @@ def train(texts: list[bytes], labels: list[str], seed: int = 0) -> ByteNetwork:
     """Fit the network by stochastic gradient descent with Adagrad steps."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    x = as_windows(texts)[0]
-    y = np.searchsorted(languages, labels)
+    x, counts = as_windows(texts)
+    y = np.repeat(np.searchsorted(languages, labels), counts)
     filters = {w: rng.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
     weights = rng.normal(0, 0.3, (len(WIDTHS) * FILTERS, len(languages))).astype(np.float32)
     net = ByteNetwork(languages, filters, weights, np.zeros(len(languages), np.float32))
@@ -153,19 +154,15 @@ def language(text: Column, net: ByteNetwork | None) -> Column:
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
-    """Train on one window from up to ``TRAINING_TEXTS`` texts of each language.
+    """Train on up to ``TRAINING_TEXTS`` whole texts of each language, chosen by a hash of the id.
 
-    Texts and the window's place in each are chosen by a hash of the id. Rows without a label, or
-    without a letter in their text, teach nothing; None if none is left.
+    Rows without an id or a label, or without a letter in their text, teach nothing; None if none is left.
     """
-    text = F.col(text_col)
-    order = F.xxhash64(F.col(id_col))
-    start = F.pmod(order, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1
-    known = labelled.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-    windows = known.select(F.col(lang_col).alias("lang"), F.substring(text, start, F.lit(WINDOW)).alias("text"), order.alias("order"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    rows = windows.withColumn("rank", rank).where(F.col("rank") <= TRAINING_TEXTS).orderBy("lang", "rank").collect()
-    return train([r["text"].encode()[:WINDOW] for r in rows], [r["lang"] for r in rows]) if rows else None
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = candidates(rows.where("lang IS NOT NULL"), "id", TRAINING_TEXTS, "lang").where(F.col("text").rlike(r"\p{L}"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(hashed("id"), "text"))
+    rows = rows.withColumn("rank", rank).where(F.col("rank") <= TRAINING_TEXTS).orderBy("lang", "rank").collect()
+    return train([r["text"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.sampling import hashed, lowest_hashes
 from panelkit.llm.word_hashes import IS_SPACE, chunks, hashed_words
 from panelkit.schema import table_path
 
@@ -134,9 +135,13 @@ def _feature_column(text: Column, declared: Column) -> Column:
 def fit(labelled: DataFrame, text_col: str = "text", length_col: str = "n_chars", label_col: str = "quality", id_col: str = "doc_id") -> FactorisationMachine | None:
     """Train on up to ``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash of the id.
 
-    Rows without a label teach nothing; None if there are no others.
+    Rows without an id or a label teach nothing; None if there are no others.
     """
-    rows = labelled.where(F.col(label_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_DOCUMENTS)
+    rows = lowest_hashes(labelled.where(F.col(label_col).isNotNull()), id_col, TRAINING_DOCUMENTS)
+    return _trained(rows, text_col, length_col, label_col)
+
+
+def _trained(rows: DataFrame, text_col: str, length_col: str, label_col: str) -> FactorisationMachine | None:
     rows = rows.select(_feature_column(F.col(text_col), F.col(length_col)).alias("x"), F.col(label_col).alias("y")).collect()
     documents = [(np.array(r.x["index"]), np.array(r.x["value"], np.float32)) for r in rows]
     return train(documents, np.array([r.y for r in rows], np.float64)) if rows else None
@@ -176,8 +181,10 @@ def document_quality_model(docs: DataFrame, labels: DataFrame) -> FactorisationM
     The training documents are chosen among the labels, so only their texts are moved.
     """
     known = labels.where(~is_held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    return fit(docs.select("doc_id", "text", "n_chars").join(known, "doc_id"))
+    known = lowest_hashes(known, "doc_id", TRAINING_DOCUMENTS)
+    # Repeated ids can give more rows than labels were chosen.
+    rows = docs.select("doc_id", "text", "n_chars").join(known, "doc_id").orderBy(hashed("doc_id"), "doc_id")
+    return _trained(rows.limit(TRAINING_DOCUMENTS), "text", "n_chars", "quality")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.encoding import encode, encode_words, split_words, vocabulary_path
+from panelkit.llm.sampling import lowest_hashes
 from panelkit.schema import table_path
 
 LIMIT = 512
@@ -53,7 +54,7 @@ def _count(texts: list[str], path: str, frequent: dict[str, int]) -> list[int]:
 
 def frequent_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None) -> dict[str, int]:
     """Token counts of the words most frequent in ``SAMPLED_TEXTS`` texts chosen by a hash of the id."""
-    chosen = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLED_TEXTS)
+    chosen = lowest_hashes(docs.select(id_col), id_col, SAMPLED_TEXTS)
     sample = docs.select(id_col, text_col).join(chosen, id_col, "left_semi")
     words = sample.select(F.explode(F.split(text_col, " ")).alias("word"))
     words = words.where((F.length("word") <= LONGEST_FREQUENT) & ~F.col("word").rlike(r"\s\s"))
