@@ -16,6 +16,7 @@ import re
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "byte_bpe_50k.json"
 # How a byte-level vocabulary splits a text into pre-tokens.
@@ -40,8 +41,11 @@ def _byte_of_character() -> dict[str, int]:
 @functools.lru_cache(maxsize=2)
 def load_encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder for a byte-level vocabulary file whose ids follow the order of its merges, and
-    the bytes of text that each id stands for."""
+    the bytes of text that each id stands for. A file that splits or changes texts in another way is refused."""
     tokenizer = Tokenizer.from_file(path)
+    split = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(split, ByteLevel) or split.add_prefix_space or not split.use_regex:
+        raise ValueError(f"{path} does not split texts as PRE_TOKENS does")
     byte = _byte_of_character()
     added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     ranks = {bytes(map(byte.__getitem__, t)): n for t, n in tokenizer.get_vocab(with_added_tokens=False).items() if t not in added}

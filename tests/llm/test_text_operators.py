@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from panelkit.llm import encoding, language_id, packing, quality, token_counts
 
@@ -26,6 +26,25 @@ def test_words_encode_like_the_tokenizers_library():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.encoded(texts, path)] == expected
 
 
+def test_vocabularies_with_other_rules_are_refused(tmp_path):
+    split = pre_tokenizers.ByteLevel
+    for n, (rule, normalizer) in enumerate([
+        (None, None),
+        (pre_tokenizers.Whitespace(), None),
+        (split(add_prefix_space=True), None),
+        (split(add_prefix_space=False, use_regex=False), None),
+        (split(add_prefix_space=False), normalizers.Lowercase()),
+    ]):
+        tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1}, []))
+        if rule:
+            tokenizer.pre_tokenizer = rule
+        if normalizer:
+            tokenizer.normalizer = normalizer
+        tokenizer.save(f"{tmp_path}/{n}.json")
+        with pytest.raises(ValueError, match="does not split"):
+            encoding.load_encoder(f"{tmp_path}/{n}.json")
+
+
 def test_token_counts_equal_the_library(spark):
     docs = odd_documents(spark)
     frequent = token_counts.frequent_words(docs)
