@@ -56,21 +56,26 @@ class SuffixLevels:
         return seen
 
 
-def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``keys, starts, counts``: runs of suffixes with the same smallest hash, by their place in the
-    joined texts. Suffixes shorter than ``LENGTH`` are left out."""
+def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``keys, starts, counts, periodic``: runs of suffixes with the same smallest hash, by their place in
+    the joined texts. Suffixes shorter than ``LENGTH`` are left out. Only ``periodic`` runs, where a
+    smallest hash soon returns, can hold the same suffix twice."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < LENGTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     hashes, size, factor = data + np.uint64(1), 1, FACTOR
     while size < GRAM:
         hashes = hashes[:-size] * np.uint64(factor) + hashes[size:]
         size, factor = 2 * size, factor * factor % (1 << 64)
-    lowest, size, wanted = mix(hashes), 1, LENGTH - GRAM + 1
+    mixed = mix(hashes)
+    lowest, size, wanted = mixed, 1, LENGTH - GRAM
     while size < wanted:
         step = min(size, wanted - size)
         lowest, size = np.minimum(lowest[:-step], lowest[step:]), size + step
+    # Hashes that none of the next ones undercuts, but one equals.
+    returning = np.flatnonzero(mixed[:len(lowest) - 1] == lowest[1:])
+    lowest = np.minimum(lowest[:-1], mixed[wanted:])
     lengths = np.diff(ends, prepend=0)
     whole = np.maximum(0, lengths - LENGTH + 1)
     starts = spread(ends - lengths, whole)
@@ -79,13 +84,15 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new[runs(keys)] = True
     new[np.cumsum(whole)[:-1][np.cumsum(whole)[:-1] < len(new)]] = True
     begin = np.flatnonzero(new)
-    return keys[begin], starts[begin], np.diff(np.append(begin, len(starts)))
+    keys, starts, counts = keys[begin], starts[begin], np.diff(np.append(begin, len(starts)))
+    periodic = np.searchsorted(returning, starts) < np.searchsorted(returning, starts + counts + LENGTH - GRAM)
+    return keys, starts, counts, periodic
 
 
-def _repeating(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _repeating(keys: np.ndarray, periodic: np.ndarray) -> np.ndarray:
     """Whether each piece may repeat within its own group of texts."""
     _, number, times = np.unique(keys, return_inverse=True, return_counts=True)
-    return (times[number] > 1) | (counts > LENGTH - GRAM + 1)
+    return (times[number] > 1) | periodic
 
 
 def _keys(parts: int):
@@ -121,12 +128,12 @@ def _sent_pieces(parts: int):
         texts = in_order(texts)
         docs, others, base, row, found = texts.column("doc").to_numpy(), np.unique(flat(shared, "keys")), 0, 0, []
         for some in chunked(texts.column("text")):
-            keys, starts, counts = pieces(some)
+            keys, starts, counts, periodic = pieces(some)
             ends = np.cumsum([len(t) for t in some])
-            found.append((keys, starts + base, counts, docs[row + np.searchsorted(ends, starts, "right")]))
+            found.append((keys, starts + base, counts, periodic, docs[row + np.searchsorted(ends, starts, "right")]))
             base, row = base + (int(ends[-1]) if len(ends) else 0), row + len(some)
-        keys, places, counts, owners = map(np.concatenate, zip(*found))
-        wanted = np.isin(half(keys), others) | _repeating(keys, counts)
+        keys, places, counts, periodic, owners = map(np.concatenate, zip(*found))
+        wanted = np.isin(half(keys), others) | _repeating(keys, periodic)
         keys, places, counts, owners = keys[wanted], places[wanted], counts[wanted], owners[wanted]
         data, seen, cut = b"".join(texts.column("text").to_pylist()), set(), []
         for a, n in zip(places.tolist(), counts.tolist()):

@@ -57,6 +57,15 @@ def test_rows_with_one_id(spark):
     assert sorted(r.n_removed for r in found.collect()) == [0, 0, 120]
 
 
+def test_repeats_close_to_each_other(spark):
+    """Short periodic texts, made up for the test, that no other text shares."""
+    periods = ["a", "bc", "def-", "0123456789" * 4, "".join(map(chr, range(33, 101))), "".join(map(chr, range(33, 102)))]
+    rows = [(n, (p * 200)[:100 + len(p) + n % 3]) for n, p in enumerate(periods)]
+    found = suffix_dedup.without_repeated_strings(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted((*r[:4], bytes(r[4])) for r in found.collect()) == brute_force(rows)
+    assert all(removed for _, _, removed, _, _ in brute_force(rows))
+
+
 def test_empty_table(spark):
     assert suffix_dedup.without_repeated_strings(spark.createDataFrame([], SCHEMA)).collect() == []
 
