@@ -4,9 +4,10 @@ Suffixes count by their first ``LENGTH`` bytes. Each is dealt to a bucket by the
 the ``GRAM``-byte strings in these bytes, so equal ones meet, and neighbouring ones mostly travel as
 one piece of text. Pieces whose smallest hash occurs only once can't repeat and stay where they are.
 
-A bucket takes its pieces in text order, a batch at a time. Each batch gets a suffix array, which is
-merged with those of the levels before it: equal neighbours are repeats. What is new becomes a level,
-and levels of about equal size merge, so a bucket has only logarithmically many.
+A bucket takes its pieces in text order, a batch at a time. Pieces that it has had before repeat as a
+whole. The others get a suffix array, whose strings are looked up in the levels before it: those found
+are repeats. What is new becomes a level, and levels of about equal size merge, so a bucket has only
+logarithmically many.
 """
 
 from __future__ import annotations
@@ -45,13 +46,14 @@ class SuffixLevels:
         seen[order[1:]] = ranked[1:] == ranked[:-1]
         for level in self.levels:
             order = order[~seen[order]]
-            both = np.concatenate([level, strings[order]])
-            # A stable sort of two sorted runs only merges them, with the level's string first.
-            merged = np.argsort(both, kind="stable")
-            ranked = both[merged]
-            seen[order[merged[1:][ranked[1:] == ranked[:-1]] - len(level)]] = True
+            ranked = strings[order]
+            # Looking up costs as much as the batch has strings, however large the level is.
+            place = np.searchsorted(level, ranked)
+            inside = place < len(level)
+            seen[order[inside][level[place[inside]] == ranked[inside]]] = True
         self.levels.append(strings[order[~seen[order]]])
         while len(self.levels) > 1 and 2 * len(self.levels[-1]) > len(self.levels[-2]):
+            # A stable sort of two sorted runs only merges them.
             self.levels.append(np.sort(np.concatenate([self.levels.pop(), self.levels.pop()]), kind="stable"))
         return seen
 
@@ -155,11 +157,16 @@ def _arrow(columns: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
 
 
-def _found(levels: SuffixLevels, batch: pa.Table) -> pa.RecordBatch:
-    """The spans of a batch of one bucket's pieces that occur earlier."""
+def _found(levels: SuffixLevels, had: set[bytes], batch: pa.Table) -> pa.RecordBatch:
+    """The spans of a batch of one bucket's pieces that occur earlier. ``had`` are the pieces so far."""
     places, parts = batch.column("place").to_numpy(), batch.column("part").to_numpy()
     counts = batch.column("count").to_numpy()
     text = batch.column("text").to_pylist()
+    for i, t in enumerate(text):
+        if t in had:
+            text[i] = None
+        elif t is not None:
+            had.add(t)
     known = np.array([t is None for t in text])
     begins, ends, of = [places[known]], [places[known] + counts[known] + LENGTH - 1], [parts[known]]
     if not known.all():
@@ -184,7 +191,7 @@ def _found(levels: SuffixLevels, batch: pa.Table) -> pa.RecordBatch:
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All spans that occur earlier, of whole buckets that come one after the other in text order."""
-    bucket, levels = None, SuffixLevels()
+    bucket, levels, had = None, SuffixLevels(), set()
     for batch in batches:
         if not len(batch):
             continue
@@ -194,8 +201,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.union1d(runs(numbers), runs(size))
         for a, b in pairwise(np.append(cuts, len(batch))):
             if numbers[a] != bucket:
-                bucket, levels = numbers[a], SuffixLevels()
-            yield _found(levels, batch.slice(a, b - a))
+                bucket, levels, had = numbers[a], SuffixLevels(), set()
+            yield _found(levels, had, batch.slice(a, b - a))
 
 
 KEPT = "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelkit.llm import suffix_dedup, text_groups
@@ -84,6 +85,18 @@ def test_levels_stay_few():
     assert sum(map(len, levels.levels)) == len(seen)
 
 
+def test_copies_are_sorted_once(monkeypatch):
+    """Pieces that many groups of texts have cost a bucket one suffix array, not one for each group."""
+    add, sizes = SuffixLevels.add, []
+    monkeypatch.setattr(SuffixLevels, "add", lambda self, strings: sizes.append(len(strings)) or add(self, strings))
+    text = bytes(range(50, 199))
+    rows = [{"bucket": 0, "doc": n, "place": 7, "part": n, "count": 50, "text": text} for n in range(9)]
+    batch = pa.RecordBatch.from_pylist(rows, suffix_dedup._arrow(suffix_dedup.PIECE))
+    spans = [row for found in suffix_dedup._repeated(iter([batch])) for row in found.to_pylist()]
+    assert sizes == [50]
+    assert spans == [{"part": n, "begins": [7], "ends": [156]} for n in range(1, 9)]
+
+
 def test_query_digest(spark, tmp_path):
     rows = list(enumerate(texts(4)))
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
