@@ -117,6 +117,14 @@ def test_formations_follow_applications(spark, data_root):
         assert [m for m in own if m.is_best] == [max(own, key=lambda m: m.correlation)]
 
 
+def test_lags_of_constant_histories_have_no_correlation(spark):
+    months = [f"2021-{m:02}-01" for m in range(1, 13)] + ["2022-01-01", "2022-02-01", "2022-03-01"]
+    rows = [("CA", series, date, float(n if series == "BA_BA" else 7)) for series in ("BA_BA", "BF_SBF8Q") for n, date in enumerate(months)]
+    got = outlook.application_formation_lags_of(spark.createDataFrame(rows, "geo string, series string, date string, adjusted double")).collect()
+    assert sorted((m.lag, m.n_months) for m in got) == [(lag, 15 - lag) for lag in range(13)]
+    assert {(m.correlation, m.is_best) for m in got} == {(None, False)}
+
+
 def test_reconciled_forecasts_are_least_squares(spark):
     lookup = [("a", "state", "W"), ("b", "state", "W"), ("c", "state", "W"), ("d", "district", "S"), ("e", "state", "S"), ("f", "state", "N"),
               ("W", "region", "U"), ("S", "region", "U"), ("N", "region", "U"), ("U", "nation", None), ("z", "state", None)]
