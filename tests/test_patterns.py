@@ -117,6 +117,11 @@ def test_formations_follow_applications(spark, data_root):
         assert [m for m in own if m.is_best] == [max(own, key=lambda m: m.correlation)]
 
 
+def test_histories_are_divided_together():
+    x = np.random.default_rng(5).normal(100, 3, (20, 70)) + 40 * (np.arange(70) > 30)
+    assert patterns.all_level_starts(x) == [patterns.level_starts(history) for history in x]
+
+
 def test_lags_of_constant_histories_have_no_correlation(spark):
     months = [f"2021-{m:02}-01" for m in range(1, 13)] + ["2022-01-01", "2022-02-01", "2022-03-01"]
     rows = [("CA", series, date, float(n if series == "BA_BA" else 7)) for series in ("BA_BA", "BF_SBF8Q") for n, date in enumerate(months)]
