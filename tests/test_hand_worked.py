@@ -1,7 +1,9 @@
 """Small inputs with results worked out by hand."""
 
 import datetime
+import io
 import os
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,26 @@ def test_sectors_that_differ_in_case_are_one(spark, scratch):
     assert [tuple(r) for r in got] == [(15.0, 10.0, 1, 5.0)]
 
 
+def explained(df):
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        df.explain()
+    return printed.getvalue()
+
+
+def test_sectors_are_summed_before_months_become_rows(spark, scratch):
+    cells = ["10", "D", *["3"] * 10]
+    panel = [row("BA_BA", "CA", 2021, cells), row("BA_BA", "CA", 2021, ["4", "D", "D", *["1"] * 9], sector="NAICS23")]
+    text_panel(spark, panel).write.parquet(os.path.join(scratch, "monthly_panel.parquet"))
+    areas(spark).write.parquet(os.path.join(scratch, "area_codes.parquet"))
+    result = sector_reconciliation(spark, scratch)
+    got = {r.date.month: tuple(r)[3:] for r in result.collect()}
+    # Nobody has a readable February; only the total has a March.
+    assert got == {1: (10.0, 4.0, 1, 6.0), 3: (3.0, None, 0, None)} | {m: (3.0, 1.0, 1, 2.0) for m in range(4, 13)}
+    plan = explained(result)  # top-down: later steps come first
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("HashAggregate")
+
+
 def test_analysis_of_variance(spark):
     rows = [(1.0, "a"), (3.0, "a"), (5.0, "b"), (7.0, "b"), (None, "b")]
     table = spark.createDataFrame(rows, "v double, g string")
