@@ -163,10 +163,13 @@ def column_summary(df: DataFrame, approximate: bool = False, accuracy: int = 100
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """Rows, distinct rows over all columns (nulls equal nulls) and rows repeating an earlier one.
 
-    Identical rows are first counted per distinct row, which aggregates partially before the
-    shuffle, so a row repeated many times moves as one counter per map task.
+    Rows are compared by 128 bits of hash over all cells and over which of them are null, so wide
+    text rows are neither held in memory nor shuffled. Identical rows are first counted within each
+    map task, so a row repeated many times moves as one counter per task.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    nulls = [F.col(c).isNull() for c in df.columns]
+    halves = [F.xxhash64(F.lit(salt), *df.columns, *nulls).alias(f"hash_{salt}") for salt in (1, 2)]
+    per_row = df.select(*halves).groupBy("hash_1", "hash_2").agg(F.count(F.lit(1)).alias("copies"))
     return per_row.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_distinct_rows"),

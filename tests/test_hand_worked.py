@@ -12,7 +12,7 @@ from panelkit.functions.stats import t_quantile
 from panelkit.operators.change import monthly_trend
 from panelkit.operators.describe import area_spread
 from panelkit.operators.inference import one_way_anova
-from panelkit.operators.profile import column_summary
+from panelkit.operators.profile import column_summary, duplicate_summary
 from panelkit.plans.breakdowns import sector_reconciliation
 from panelkit.plans.quality import category_level_counts_of
 from panelkit.schema import LONG_SCHEMA, MONTHS, PANEL_COLUMNS
@@ -65,6 +65,14 @@ def test_sectors_are_summed_before_months_become_rows(spark, scratch):
     assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("HashAggregate")
 
 
+def test_repeated_rows_are_counted_without_moving_their_text(spark):
+    rows = [("a", None), (None, "a"), ("a", None), (None, None), ("", None), ("a", "a"), ("A", "a")]
+    result = duplicate_summary(spark.createDataFrame(rows, "first_text string, second_text string"))
+    assert tuple(result.first()) == (7, 6, 1)
+    moved = [line for line in explained(result).splitlines() if "Exchange" in line or "Aggregate" in line]
+    assert moved and not any("_text" in line for line in moved)
+
+
 def test_analysis_of_variance(spark):
     rows = [(1.0, "a"), (3.0, "a"), (5.0, "b"), (7.0, "b"), (None, "b")]
     table = spark.createDataFrame(rows, "v double, g string")
