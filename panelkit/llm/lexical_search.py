@@ -11,7 +11,6 @@ Terms are runs of ASCII letters and digits and any other non-ASCII characters; o
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +29,8 @@ from panelkit.schema import table_path
 SHARD_BYTES = 16 << 20
 CHUNK_BYTES = 1 << 20
 BLOCK = 64
+# Postings compressed at once.
+PACKED = 1 << 16
 # Terms of the queries that are answered in one pass over the index, unless a single one has more.
 QUERY_TERMS = 1 << 20
 INDEX = (
@@ -64,39 +65,47 @@ def _term_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.union1d(runs(hashes), runs(owner))
-    return hashes[new].view(np.int64), owner[new], np.diff(np.append(new, len(hashes))), lengths
+    times = np.diff(np.append(new, len(hashes)))
+    return hashes[new].view(np.int64), owner[new].astype(np.int32), times.astype(np.int32), lengths.astype(np.int32)
 
 
 def _shard(docs: list, parts: list[tuple]) -> pa.RecordBatch:
     """One row of the index from the term counts of consecutive texts."""
-    base = np.cumsum([0, *(len(p[3]) for p in parts)])
-    terms, times, lengths = (np.concatenate([p[k] for p in parts]) for k in (0, 2, 3))
-    owner = np.concatenate([p[1] + b for p, b in zip(parts, base)])
+    base = np.cumsum([0, *(len(p[3]) for p in parts)], dtype=np.int32)
+    terms, lengths = (np.concatenate([p[k] for p in parts]) for k in (0, 3))
     order = np.argsort(terms, kind="stable")
-    terms, owner, times = terms[order], owner[order], times[order]
+    terms = terms[order]
+    owner = np.concatenate([p[1] + b for p, b in zip(parts, base)])[order]
+    times = np.concatenate([p[2] for p in parts])[order]
     begin = runs(terms)
-    counts = np.diff(np.append(begin, len(terms)))
+    terms, counts = terms[begin], np.diff(np.append(begin, len(terms)))
     blocks = -(-counts // BLOCK)
     starts = spread(np.zeros(len(begin), np.int64), blocks) * BLOCK + np.repeat(begin, blocks)
-    gaps = np.diff(owner, prepend=0)
+    gaps = np.diff(owner, prepend=np.int32(0))
     gaps[starts] = owner[starts]
-    data, sizes = packed(np.stack([gaps, times], 1).ravel())
-    at = np.append(0, np.cumsum(sizes))
-    most = np.maximum.reduceat(times, starts) if len(starts) else starts
-    shortest = np.minimum.reduceat(lengths[owner], starts) if len(starts) else starts
-    lists = [docs, lengths, terms[begin], counts, np.append(0, np.cumsum(blocks)), owner[starts], most, shortest, np.append(at[2 * starts], len(data))]
+    data, sizes = [], np.zeros(len(gaps), np.int32)
+    for n in range(0, len(gaps), PACKED):
+        some, widths = packed(np.stack([gaps[n:n + PACKED], times[n:n + PACKED]], 1).ravel())
+        data.append(some.tobytes())
+        sizes[n:n + PACKED] = widths[::2] + widths[1::2]
+    first_doc = owner[starts]
+    most, shortest, widths = (
+        f.reduceat(x, starts) if len(starts) else starts
+        for f, x in ((np.maximum, times), (np.minimum, lengths[owner]), (np.add, sizes))
+    )
+    lists = [docs, lengths, terms, counts, np.append(0, np.cumsum(blocks)), first_doc, most, shortest, np.append(0, np.cumsum(widths))]
     types = [pa.int64(), pa.int32(), pa.int64(), *[pa.int32()] * 6]
     columns = [pa.array([int((lengths > 0).sum())]), pa.array([int(lengths.sum())])]
     columns += [pa.ListArray.from_arrays([0, len(x)], pa.array(x, t)) for x, t in zip(lists, types)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array([data.tobytes()])], [c.split()[0] for c in INDEX.split(", ")])
+    return pa.RecordBatch.from_arrays([*columns, pa.array([b"".join(data)])], [c.split()[0] for c in INDEX.split(", ")])
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     docs, parts, texts, size, total = [], [], [], 0, 0
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             docs.append(doc)
-            texts.append(text or b"")
+            texts.append(text.as_py() or b"")
             size += len(texts[-1])
             if size >= CHUNK_BYTES:
                 parts.append(_term_counts(texts))
@@ -137,7 +146,13 @@ class Shard:
         self.__dict__.update(row)
         self.corpus = corpus
         self.bounds = corpus.impact(self.most, self.shortest)
-        self.whole = functools.cache(lambda term: self.read(np.arange(self.first_block[term], self.first_block[term + 1])))
+        self.kept: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def whole(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """``documents, impacts`` of a whole list."""
+        if term not in self.kept:
+            self.kept[term] = self.read(np.arange(self.first_block[term], self.first_block[term + 1]))
+        return self.kept[term]
 
     def read(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``documents, impacts`` of some blocks."""

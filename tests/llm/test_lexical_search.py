@@ -1,8 +1,11 @@
 """Ranked search against scoring every document for every query."""
 
+import gc
 import math
 import random
 import re
+import tracemalloc
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -79,6 +82,32 @@ def test_few_postings_are_read():
     assert sum(blocks) < len(shard.bounds) / 4
 
 
+def test_a_searched_shard_is_freed_at_once():
+    texts = [b"common rare"] * 20
+    batch = lexical_search._shard(list(range(20)), [lexical_search._term_counts(texts)])
+    shard = next(lexical_search._shards([batch], lexical_search.Corpus(20, 40)))
+    shard.whole(0)
+    gone = weakref.ref(shard)
+    gc.disable()
+    try:
+        del shard
+        assert gone() is None
+    finally:
+        gc.enable()
+
+
+def test_indexing_needs_little_memory_for_each_posting():
+    texts = [b" ".join(b"%d" % (n * k % 9973) for k in range(1, 300)) for n in range(1, 2000)]
+    parts = [lexical_search._term_counts(texts[n:n + 100]) for n in range(0, len(texts), 100)]
+    postings = sum(len(p[0]) for p in parts)
+    tracemalloc.start()
+    try:
+        lexical_search._shard(list(range(len(texts))), parts)
+        assert tracemalloc.get_traced_memory()[1] < 70 * postings
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark, tmp_path):
     docs, queries = spark.createDataFrame([], DOCS), spark.createDataFrame([(1, "a")], "item_id int, text string")
     assert lexical_search.best_matches(lexical_search.text_index(docs), queries).collect() == []
