@@ -874,13 +874,14 @@ FORECAST_BACKTEST_SQL = _with(
         "base AS (SELECT t.geo, t.series, t.year, b.year AS base_year, b.m, b.v FROM tested t "
         "JOIN seen b ON b.geo = t.geo AND b.series = t.series AND b.year BETWEEN t.year - 4 AND t.year - 1)",
         # Every calendar month has the same four years, so one line through all months has their slope.
-        "slopes AS (SELECT geo, series, year, regr_slope(v, base_year) AS slope FROM base GROUP BY ALL)",
+        # It is kept times 60, the sum of squares of the centred years, as are all errors: whole numbers sum exactly.
+        "slopes AS (SELECT geo, series, year, sum(v * (base_year - year + 2.5)) AS slope FROM base GROUP BY ALL)",
         "months AS (SELECT geo, series, year, m, avg(v) AS mean, max_by(v, base_year) AS latest FROM base GROUP BY ALL)",
         "errors AS (SELECT geo, series, unnest(['trend', 'last_year', 'average']) AS method, "
-        "unnest([mean + 2.5 * slope - v, latest - v, mean - v]) AS error "
+        "unnest([60 * mean + 2.5 * slope - 60 * v, 60 * (latest - v), 60 * (mean - v)]) AS error "
         "FROM months JOIN slopes USING (geo, series, year) JOIN seen USING (geo, series, year, m))",
-        "missed AS (SELECT geo, series, method, count(*) AS n_months, avg(error) AS mean_error, "
-        "avg(abs(error)) AS mean_abs_error FROM errors GROUP BY ALL)",
+        "missed AS (SELECT geo, series, method, count(*) AS n_months, avg(error) / 60 AS mean_error, "
+        "avg(abs(error)) / 60 AS mean_abs_error FROM errors GROUP BY ALL)",
     ],
     "SELECT *, mean_abs_error <= min(mean_abs_error) OVER (PARTITION BY geo, series) + 0.000001 AS is_best FROM missed",
 )

@@ -1,6 +1,7 @@
 """Shifts, declines, odd months, alike areas, growth, lags, forecasts and bootstrap samples."""
 
 import os
+import random
 from itertools import pairwise
 
 import numpy as np
@@ -170,3 +171,11 @@ def test_bootstrap_is_repeatable_and_near_theory(spark):
     assert one.std_error == pytest.approx(error, rel=0.15) and one.n_samples == comparisons.BOOTSTRAP_SAMPLES
     assert (one.ci_high - one.ci_low) / 2 == pytest.approx(1.96 * error, rel=0.15)
     assert comparisons.group_mean_bootstrap_of(table.limit(0)).first().difference is None
+
+
+def test_backtest_of_whole_counts_has_no_rounding_noise(spark):
+    rng = random.Random(1)
+    years = [("A", "S", 2001 + n, [float(rng.randrange(9)) for _ in range(12)]) for n in range(5)]
+    counts = spark.createDataFrame(years, "geo string, series string, year int, counts array<double>")
+    found = {r.method: r.mean_error for r in outlook.forecast_backtest_of(counts).collect()}
+    assert found["trend"] == -1.25
